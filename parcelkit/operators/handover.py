@@ -23,8 +23,10 @@ def handover_delay_by_month(handled: DataFrame) -> DataFrame:
     """Shipments, mean and exact median delay (hours) per brand and announcement month."""
     delays = _delays(handled)
     keys = ["marquetech", "month"]
-    stats = delays.groupBy(*keys).agg(F.count("*").alias("shipments"),
-                                      F.avg("delay_hours").alias("avg_delay_hours"))
+    # the mean is taken on exact integer microseconds, then scaled once
+    stats = delays.groupBy(*keys).agg(
+        F.count("*").alias("shipments"),
+        (F.sum("delay_us") / F.count("*") / F.lit(_MICROS_PER_HOUR)).alias("avg_delay_hours"))
     median = exact_median(delays, keys, "delay_us", scale=_MICROS_PER_HOUR)
     return stats.join(median, keys, "left").select(
         *keys, "shipments", "avg_delay_hours", F.col("median").alias("median_delay_hours"))
