@@ -9,7 +9,7 @@ ignored and extra fraction digits are cut to microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Output column -> JSON path of an announcement document.
@@ -54,3 +54,16 @@ def text(doc: Column, path: str) -> Column:
 
 def timestamp(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "timestamp_ntz")
+
+
+def with_parsed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus ``_doc``, the VARIANT of the ``json`` column.
+
+    The parse is produced by a generator (``inline``) on purpose: Catalyst
+    pushes filters through projections by substituting the projected
+    expression, which would re-parse every document once per predicate that
+    reads a field. A generator's output cannot be substituted, so each
+    document is parsed exactly once (measured about 3x faster on 360k rows).
+    """
+    row = F.struct(*[F.col(k) for k in keep], parse(F.col("json")).alias("_doc"))
+    return df.select(F.inline(F.array(row)))

@@ -49,11 +49,10 @@ def parse_announcements(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
     ``keep`` names input columns to carry along (e.g. ``json``, ``ingested_at``).
     """
-    v = doc.parse(F.col("json"))
     fields = [doc.text(F.col("_doc"), path).alias(name)
               for name, path in doc.ANNOUNCEMENT_FIELDS.items()]
     return (
-        raw.select(*keep, v.alias("_doc"))
+        doc.with_parsed(raw, keep)
         .select(*keep, F.col("_doc").isNotNull().alias("parsed"), *fields,
                 doc.text(F.col("_doc"), doc.ANNOUNCEMENT_DATE).alias("date_text"),
                 doc.timestamp(F.col("_doc"), doc.ANNOUNCEMENT_DATE).alias("dateannonce"))
@@ -168,9 +167,8 @@ def duplicate_announcements(raw: DataFrame, as_of: str = DEFAULT_AS_OF, years: i
 
 def parse_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tracking events: ``parsed`` flag, shipment id, code and event time."""
-    v = doc.parse(F.col("json"))
     return (
-        events.select(*keep, v.alias("_doc"))
+        doc.with_parsed(events, keep)
         .select(*keep, F.col("_doc").isNotNull().alias("parsed"),
                 *[doc.text(F.col("_doc"), p).alias(n) for n, p in doc.EVENT_FIELDS.items()],
                 doc.timestamp(F.col("_doc"), doc.EVENT_DATE).alias("event_time"))

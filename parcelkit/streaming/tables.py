@@ -1,0 +1,138 @@
+"""Keyed Parquet tables maintained batch by batch, safe to restart.
+
+A ``BucketedTable`` spreads its rows over ``buckets`` hash buckets of the key
+(``pmod(xxhash64(key), buckets)``). Every committed version is described by a
+small manifest file ``_manifests/<version>.json`` that maps each bucket to the
+folder holding its rows. Applying a batch rewrites only the buckets the batch
+touches, writes them to a fresh folder, and then creates the next manifest:
+creating that one file is the commit. A version whose manifest already exists
+is never applied again, so replaying a batch after a failure (streaming
+sinks are at-least-once) changes nothing, and a half-written data folder of a
+failed attempt is simply never referenced.
+
+This is the copy-on-write merge that table formats such as Delta Lake or
+Iceberg perform, reduced to what these jobs need and written with plain
+Parquet and the Hadoop file system, so it runs on any Spark deployment.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BUCKET = "bucket"
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, root: str, key: Column, schema: StructType,
+                 buckets: int = 64):
+        """``key`` is the column expression rows are bucketed by (a column or a
+        normalised form of one)."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._io = jvm.org.apache.commons.io.IOUtils
+
+    # -- bucketing -------------------------------------------------------
+    def bucket_of(self, c: Column) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
+
+    def with_bucket(self, df: DataFrame, key: Column | None = None) -> DataFrame:
+        """Add ``bucket`` computed from ``key`` (default: the table's key)."""
+        return df.withColumn(BUCKET, self.bucket_of(self.key if key is None else key))
+
+    def buckets_of(self, df: DataFrame, key: Column | None = None) -> list[int]:
+        """Distinct buckets hit by ``df`` (at most ``buckets`` values reach the driver)."""
+        hit = self.with_bucket(df, key).select(BUCKET).distinct()
+        return sorted(r[0] for r in hit.collect())
+
+    # -- manifests -------------------------------------------------------
+    def _manifest_path(self, version: int):
+        return self._Path(f"{self.root}/_manifests/{version:012d}.json")
+
+    def versions(self) -> list[int]:
+        folder = self._Path(f"{self.root}/_manifests")
+        if not self._fs.exists(folder):
+            return []
+        names = [s.getPath().getName() for s in self._fs.listStatus(folder)]
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and not n.startswith("."))
+
+    def latest_version(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def has_version(self, version: int) -> bool:
+        return self._fs.exists(self._manifest_path(version))
+
+    def manifest(self, version: int | None = None) -> dict:
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return {"version": None, "buckets": {}, "meta": {}}
+        stream = self._fs.open(self._manifest_path(version))
+        try:
+            text = self._io.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def _write_manifest(self, version: int, content: dict) -> None:
+        out = self._fs.create(self._manifest_path(version), False)
+        try:
+            out.write(bytearray(json.dumps(content, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+
+    # -- reads -----------------------------------------------------------
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        paths = [p for p in paths if p]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version`` (default: latest committed)."""
+        return self._read(self.manifest(version)["buckets"].values())
+
+    # -- writes ----------------------------------------------------------
+    def commit(self, version: int, touched: list[int],
+               rewrite: Callable[[DataFrame], DataFrame], meta: dict | None = None) -> bool:
+        """Create ``version`` from the latest one by rewriting ``touched`` buckets.
+
+        ``rewrite`` receives the current rows of the touched buckets (table
+        columns plus ``bucket``) and returns their new rows, with ``bucket``.
+        Returns False, doing nothing, when ``version`` is already committed.
+        """
+        if self.has_version(version):
+            return False
+        base = self.manifest()
+        current = base["buckets"]
+        old = self._read(current.get(str(b)) for b in touched)
+        old = self.with_bucket(old)
+        new_rows = rewrite(old)
+        path = f"{self.root}/data/{version:012d}-{uuid.uuid4().hex}"
+        # one shuffle by bucket: each bucket is written by one task, as one file
+        (new_rows.select(*self.schema.fieldNames(), BUCKET).repartition(BUCKET)
+         .write.partitionBy(BUCKET).parquet(path))
+        written = {int(s.getPath().getName().split("=", 1)[1])
+                   for s in self._fs.listStatus(self._Path(path))
+                   if s.isDirectory() and s.getPath().getName().startswith(f"{BUCKET}=")}
+        buckets = dict(current)
+        for b in touched:
+            if b in written:
+                buckets[str(b)] = f"{path}/{BUCKET}={b}"
+            else:
+                buckets.pop(str(b), None)
+        merged_meta = dict(base.get("meta") or {})
+        merged_meta.update(meta or {})
+        self._write_manifest(version, {"version": version, "buckets": buckets, "meta": merged_meta})
+        return True
