@@ -10,6 +10,9 @@ narrows the interval to it. Every round shrinks the interval by a factor of
 ``buckets``, so 64-bit values need at most ``ceil(64 / log2(buckets))`` rounds;
 the number of rounds actually run follows from the widest group. No task
 holds more than ``buckets`` rows of one group.
+
+``exact_median`` sorts groups of bounded size in one pass and sends only the
+groups above that bound through the radix rounds.
 """
 
 from __future__ import annotations
@@ -65,22 +68,41 @@ def kth_smallest(values: DataFrame, keys: Sequence[str], value: str, targets: Da
     return state.select(*keys, "target", F.col("lo").alias("value"))
 
 
-def exact_median(values: DataFrame, keys: Sequence[str], value: str, scale: float = 1.0) -> DataFrame:
+def exact_median(values: DataFrame, keys: Sequence[str], value: str, scale: float = 1.0,
+                 max_in_task: int = 1_000_000) -> DataFrame:
     """Median of integral ``value`` per group, divided by ``scale``.
 
     Odd counts give the middle value; even counts the mean of the two middle
     values (each divided by ``scale`` first). Returns ``keys`` and ``median``.
+
+    Groups of at most ``max_in_task`` values (a bounded list of longs) are
+    sorted inside one task in a single pass; larger groups go through
+    ``kth_smallest``, which never holds a group in one task.
     """
     keys = list(keys)
-    n = values.filter(F.col(value).isNotNull()).groupBy(*keys).agg(F.count("*").alias("n"))
+    present = values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v"))
+    sizes = present.groupBy(*keys).agg(F.count("*").alias("n"))
     low = F.floor((F.col("n") + 1) / 2).cast("long")
     high = F.floor(F.col("n") / 2 + 1).cast("long")
-    targets = n.select(*keys, F.explode(F.array(
+
+    def scaled(c):
+        return c.cast("double") / F.lit(scale)
+
+    small = (present.join(sizes.filter(F.col("n") <= max_in_task), keys, "left_semi")
+             .groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
+             .select(*keys, F.size("_s").alias("n"), "_s")
+             .select(*keys, ((scaled(F.element_at("_s", low.cast("int")))
+                              + scaled(F.element_at("_s", high.cast("int")))) / F.lit(2.0)).alias("median")))
+    large_sizes = sizes.filter(F.col("n") > max_in_task)
+    targets = large_sizes.select(*keys, F.explode(F.array(
         F.struct(F.lit(0).alias("target"), low.alias("rank")),
         F.struct(F.lit(1).alias("target"), high.alias("rank")))).alias("t")
     ).select(*keys, "t.target", "t.rank")
-    picked = kth_smallest(values, keys, value, targets)
-    scaled = F.col("value").cast("double") / F.lit(scale)
-    return picked.groupBy(*keys).agg(
-        ((F.min(F.when(F.col("target") == 0, scaled)) + F.min(F.when(F.col("target") == 1, scaled)))
-         / F.lit(2.0)).alias("median"))
+    large_values = present.join(large_sizes, keys, "left_semi")
+    if large_values.isEmpty():
+        return small
+    picked = kth_smallest(large_values, keys, "_v", targets)
+    large = picked.groupBy(*keys).agg(
+        ((F.min(F.when(F.col("target") == 0, scaled(F.col("value"))))
+          + F.min(F.when(F.col("target") == 1, scaled(F.col("value"))))) / F.lit(2.0)).alias("median"))
+    return small.unionByName(large)

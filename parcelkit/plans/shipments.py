@@ -35,7 +35,7 @@ def shipment_master_build(spark: SparkSession, data_dir: str, as_of: str = DEFAU
 
 
 def _master(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
-    return shipment_master_build(spark, data_dir, as_of)
+    return sh.shipment_master(_announcements(spark, data_dir), as_of)
 
 
 def phone_cleaning(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -83,7 +83,9 @@ def announced_not_handed_over(spark: SparkSession, data_dir: str,
 def handover_delay_by_brand_month(spark: SparkSession, data_dir: str,
                                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Mean and exact median announcement-to-handover delay per brand and month."""
-    return ho.handover_delay_by_month(handled_shipments(spark, data_dir, as_of))
+    handled = sh.handled_shipments(_master(spark, data_dir, as_of),
+                                   sh.first_handover(_events(spark, data_dir), as_of))
+    return ho.handover_delay_by_month(handled)
 
 
 def approx_handover_delay_quantiles(spark: SparkSession, data_dir: str,

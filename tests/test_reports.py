@@ -171,10 +171,11 @@ def test_exact_median_matches_a_sort(spark, seed):
     rows = [(g, rnd.randint(-10**12, 10**12)) for g in "abc" for _ in range(rnd.randint(1, 300))]
     rows += [("d", 5), ("d", 5), ("e", 7)]
     df = spark.createDataFrame(rows, "g string, v long")
-    got = {r.g: r.median for r in quantiles.exact_median(df, ["g"], "v").collect()}
-    for g in {g for g, _ in rows}:
-        values = [v for k, v in rows if k == g]
-        assert got[g] == pytest.approx(float(statistics.median(values)), rel=1e-12)
+    for cap in (1_000_000, 50):   # one-pass path, and radix selection for groups over 50 values
+        got = {r.g: r.median for r in quantiles.exact_median(df, ["g"], "v", max_in_task=cap).collect()}
+        for g in {g for g, _ in rows}:
+            values = [v for k, v in rows if k == g]
+            assert got[g] == pytest.approx(float(statistics.median(values)), rel=1e-12)
 
 
 def brute_force_identities(pairs):
