@@ -205,3 +205,19 @@ def test_identity_links_match_union_find(spark):
     sizes = labels_.groupBy("label").count()
     got = {r.email: (r.label, r["count"]) for r in labels_.join(sizes, "label").collect()}
     assert got == brute_force_identities(pairs)
+
+
+def test_approximate_delay_quantiles_are_within_one_percent_of_rank(spark):
+    from parcelkit.operators.handover import approx_delay_quantiles
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    rows = [("X1", base, base + dt.timedelta(seconds=rnd.randint(-50_000, 500_000))) for _ in range(5000)]
+    handled = spark.createDataFrame(rows, "marquetech string, dateannonce timestamp_ntz, date_premier_pec timestamp_ntz")
+    (got,) = approx_delay_quantiles(handled).collect()
+    delays = sorted((p - a).total_seconds() / 3600 for _, a, p in rows)
+    n = len(delays)
+    assert got.shipments == n
+    for q, value in ((0.5, got.p50_delay_hours), (0.9, got.p90_delay_hours)):
+        exact_rank = -(-int(q * n * 1000) // 1000)
+        ranks = [i + 1 for i, d in enumerate(delays) if d == pytest.approx(value, abs=1e-9)]
+        assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
