@@ -40,11 +40,11 @@ def stream_first_handovers(spark: SparkSession, events: DataFrame, table_root: s
     def apply(batch: DataFrame, batch_id: int) -> None:
         updates = table.with_bucket(batch).persist()
         try:
-            def rewrite(old: DataFrame) -> DataFrame:
-                return (old.unionByName(updates)
+            def rewrite(old: DataFrame, buckets: list[int]) -> DataFrame:
+                return (old.unionByName(updates.filter(F.col(BUCKET).isin(buckets)))
                         .groupBy("id_expedition", BUCKET)
                         .agg(F.min("date_premier_pec").alias("date_premier_pec")))
-            table.commit(batch_id, table.buckets_of(updates), rewrite)
+            table.commit(batch_id, table.changed_buckets(updates), rewrite, append=updates)
         finally:
             updates.unpersist()
 

@@ -2,7 +2,8 @@
 
 Both entry points reduce each batch to its best row per shipment first (the
 same validity, window and tie rules as the batch build), then merge that into
-the bucketed master table, rewriting only the buckets the batch touches.
+the bucketed master table: shipments already in the table are merged by
+rewriting only their buckets, new shipments are appended.
 "Best row" is a total order, so merging is associative, commutative and
 idempotent: the final master equals the batch build over all landed rows
 whatever the batch boundaries, the arrival order, or the number of restarts.
@@ -41,12 +42,12 @@ def merge_candidates(table: BucketedTable, valid: DataFrame, version: int,
     candidates = best_per_shipment(sh.master_rows(valid))
     candidates = table.with_bucket(candidates.select(*sh.MASTER_COLUMNS)).persist()
     try:
-        touched = table.buckets_of(candidates)
+        changed = table.changed_buckets(candidates)
 
-        def rewrite(old: DataFrame) -> DataFrame:
-            return best_per_shipment(old.unionByName(candidates))
+        def rewrite(old: DataFrame, buckets: list[int]) -> DataFrame:
+            return best_per_shipment(old.unionByName(candidates.filter(F.col(BUCKET).isin(buckets))))
 
-        return table.commit(version, touched, rewrite, meta)
+        return table.commit(version, changed, rewrite, meta, append=candidates)
     finally:
         candidates.unpersist()
 

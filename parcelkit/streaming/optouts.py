@@ -2,7 +2,7 @@
 
 The published list is a bucketed table keyed by the normalised e-mail. It
 starts as the opt-in list without NULL e-mails; each micro-batch of opt-outs
-removes the matching rows from the buckets its keys fall in and leaves every
+rewrites only the buckets holding a listed contact it matches and leaves every
 other bucket untouched. Removal is idempotent and order-free, so the list
 after the stream is drained equals the null-safe cleaning against the whole
 opt-out list, and a restart from the checkpoint gives the same list.
@@ -23,7 +23,7 @@ def published_list(spark: SparkSession, root: str, optin: DataFrame, key: str =
     table = BucketedTable(spark, root, email_key(key), optin.schema, buckets)
     if table.latest_version() is None:
         rows = table.with_bucket(optin.filter(F.col(key).isNotNull()))
-        table.commit(0, list(range(buckets)), lambda old: rows)
+        table.commit(0, [], lambda old, touched: old, append=rows)
     return table
 
 
@@ -38,10 +38,10 @@ def stream_optout_suppression(spark: SparkSession, optin: DataFrame, optouts: Da
                 .distinct())
         keys = table.with_bucket(keys, F.col("_key")).persist()
         try:
-            def rewrite(old: DataFrame) -> DataFrame:
+            def rewrite(old: DataFrame, buckets: list[int]) -> DataFrame:
                 return (old.withColumn("_key", email_key(key))
                         .join(keys, ["_key", BUCKET], "left_anti").drop("_key"))
-            table.commit(batch_id + 1, table.buckets_of(keys, F.col("_key")), rewrite)
+            table.commit(batch_id + 1, table.changed_buckets(keys, F.col("_key")), rewrite)
         finally:
             keys.unpersist()
 

@@ -3,9 +3,12 @@
 A ``BucketedTable`` spreads its rows over ``buckets`` hash buckets of the key
 (``pmod(xxhash64(key), buckets)``). Every committed version is described by a
 small manifest file ``_manifests/<version>.json`` that maps each bucket to the
-folder holding its rows. Applying a batch rewrites only the buckets the batch
-touches, writes them to a fresh folder, and then creates the next manifest:
-creating that one file is the commit. A version whose manifest already exists
+folders holding its rows. Applying a batch rewrites only the buckets holding
+keys the batch changes, appends rows with new keys as new folders of their
+buckets (no rewrite), writes both in one job to a fresh folder, and then
+creates the next manifest: creating that one file is the commit. A bucket
+that has collected ``compact_after`` folders is rewritten (compacted) by the
+next commit. A version whose manifest already exists
 is never applied again, so replaying a batch after a failure (streaming
 sinks are at-least-once) changes nothing, and a half-written data folder of a
 failed attempt is simply never referenced.
@@ -101,38 +104,57 @@ class BucketedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: latest committed)."""
-        return self._read(self.manifest(version)["buckets"].values())
+        return self._read(p for paths in self.manifest(version)["buckets"].values() for p in paths)
+
+    def changed_buckets(self, rows: DataFrame, key: Column | None = None) -> list[int]:
+        """Buckets holding a key of ``rows`` that the table already has.
+
+        Reads only the key column of the table; the (usually smaller) batch
+        side is broadcast by AQE when its measured size allows it.
+        """
+        key = self.key if key is None else key
+        existing = self.read().select(self.key.alias("_k")).distinct()
+        hits = rows.select(key.alias("_k")).join(existing, "_k", "left_semi")
+        return self.buckets_of(hits, F.col("_k"))
 
     # -- writes ----------------------------------------------------------
     def commit(self, version: int, touched: list[int],
-               rewrite: Callable[[DataFrame], DataFrame], meta: dict | None = None) -> bool:
-        """Create ``version`` from the latest one by rewriting ``touched`` buckets.
-
-        ``rewrite`` receives the current rows of the touched buckets (table
-        columns plus ``bucket``) and returns their new rows, with ``bucket``.
+               rewrite: Callable[[DataFrame, list[int]], DataFrame], meta: dict | None = None,
+               append: DataFrame | None = None, compact_after: int = 16) -> bool:
+        """Create ``version`` from the latest one.
+
+        The ``touched`` buckets, plus any bucket with ``compact_after`` or more
+        folders, are rewritten: ``rewrite(old, buckets)`` receives their
+        current rows (table columns plus ``bucket``) and returns their new
+        rows. ``append`` rows (with ``bucket``) outside those buckets are added
+        as new folders, so they must carry keys the table does not have.
         Returns False, doing nothing, when ``version`` is already committed.
         """
         if self.has_version(version):
             return False
         base = self.manifest()
-        current = base["buckets"]
-        old = self._read(current.get(str(b)) for b in touched)
-        old = self.with_bucket(old)
-        new_rows = rewrite(old)
+        current = {k: list(v) for k, v in base["buckets"].items()}
+        touched = sorted(set(touched) | {int(b) for b, paths in current.items()
+                                         if len(paths) >= compact_after})
+        old = self.with_bucket(self._read(p for b in touched for p in current.get(str(b), [])))
+        new_rows = rewrite(old, touched).select(*self.schema.fieldNames(), BUCKET)
+        if append is not None:
+            added = append.filter(~F.col(BUCKET).isin(touched)) if touched else append
+            new_rows = new_rows.unionByName(added.select(*self.schema.fieldNames(), BUCKET))
         path = f"{self.root}/data/{version:012d}-{uuid.uuid4().hex}"
         # one shuffle by bucket: each bucket is written by one task, as one file
-        (new_rows.select(*self.schema.fieldNames(), BUCKET).repartition(BUCKET)
-         .write.partitionBy(BUCKET).parquet(path))
+        new_rows.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
         written = {int(s.getPath().getName().split("=", 1)[1])
                    for s in self._fs.listStatus(self._Path(path))
                    if s.isDirectory() and s.getPath().getName().startswith(f"{BUCKET}=")}
-        buckets = dict(current)
         for b in touched:
             if b in written:
-                buckets[str(b)] = f"{path}/{BUCKET}={b}"
+                current[str(b)] = [f"{path}/{BUCKET}={b}"]
             else:
-                buckets.pop(str(b), None)
+                current.pop(str(b), None)
+        for b in sorted(written.difference(touched)):
+            current.setdefault(str(b), []).append(f"{path}/{BUCKET}={b}")
         merged_meta = dict(base.get("meta") or {})
         merged_meta.update(meta or {})
-        self._write_manifest(version, {"version": version, "buckets": buckets, "meta": merged_meta})
+        self._write_manifest(version, {"version": version, "buckets": current, "meta": merged_meta})
         return True

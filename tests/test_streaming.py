@@ -86,3 +86,29 @@ def test_optout_stream_equals_null_safe_cleaning(spark, sf0001, scratch_dir):
                                     buckets=4)
     assert rows(got) == rows(co.suppress_optouts(optin, optout, null_aware=False))
     assert os.path.isdir(f"{scratch_dir}/ckpt/commits")
+
+
+def test_new_keys_are_appended_and_buckets_compacted(spark, scratch_dir):
+    from pyspark.sql.types import LongType, StructField, StructType
+    from parcelkit.streaming.tables import BUCKET, BucketedTable
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    table = BucketedTable(spark, f"{scratch_dir}/t", F.col("k"), schema, buckets=2)
+
+    def upsert(version, rows):
+        batch = table.with_bucket(spark.createDataFrame(rows, schema))
+
+        def rewrite(old, buckets):
+            merged = old.unionByName(batch.filter(F.col(BUCKET).isin(buckets)))
+            return merged.groupBy("k", BUCKET).agg(F.max("v").alias("v"))
+        return table.commit(version, table.changed_buckets(batch), rewrite, append=batch, compact_after=3)
+
+    expected = {}
+    for version in range(8):
+        rows = [(version * 10 + i, version) for i in range(4)] + [(1, version)]
+        upsert(version, rows)
+        for k, v in rows:
+            expected[k] = max(v, expected.get(k, v))
+        folders = table.manifest()["buckets"]
+        assert all(len(paths) <= 3 for paths in folders.values())
+    assert {r.k: r.v for r in table.read().collect()} == expected
+    assert table.read().count() == len(expected)
