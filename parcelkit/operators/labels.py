@@ -1,8 +1,8 @@
 """Shipping-label volumes per sender and month.
 
-The original monthly export joins labels to senders by e-mail and senders to
-*all* their labels of the month by user id, so a sender's count is the number
-of (qualifying label, monthly label) pairs: their product. Materialising the
+The monthly export matches labels to senders by e-mail and senders to *all*
+their labels of the month by user id, so a sender's count is the number of
+(qualifying label, monthly label) pairs: their product. Materialising the
 pairs is quadratic per sender, and one reseller account holds a large share of
 all labels. The same counts are computed here from two pre-aggregated sides:
 qualifying labels per e-mail and labels per (user, year, month). Each side is

@@ -121,9 +121,9 @@ def web_user_segments(users: DataFrame, events: DataFrame, locations: DataFrame,
                       keep_prospects: bool = False) -> DataFrame:
     """Marketing profile per eligible user and favourite pickup type.
 
-    By default users without a kept event are absent (the original export's
-    filter on the joined events); ``keep_prospects=True`` keeps them as
-    prospects with all usage flags false.
+    By default users without a kept event are absent (the profile is filtered
+    on the joined events); ``keep_prospects=True`` keeps them as prospects
+    with all usage flags false.
     """
     lookup = pickup_point_lookup(locations)
     usage = usage_per_email(kept_events(events, as_of, months), lookup)
