@@ -68,3 +68,27 @@ def suppression_audit(optin: DataFrame, optout: DataFrame, key: str = "email",
         F.explode(F.array(*[F.lit(s) for s in STATUSES])).alias("status"))
     return names.join(stats, "status", "left").select(
         "status", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "keys")])
+
+
+# A plausible e-mail address: one '@', no whitespace, a dot in the domain.
+EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+
+
+def list_quality(optin: DataFrame, key: str = "email", by: str = "source") -> DataFrame:
+    """Quality of an opt-in list per ``by`` value (NULL is a value of its own).
+
+    rows: listed rows; no_email: rows without an e-mail; invalid: rows whose
+    trimmed e-mail does not look like an address; padded: rows whose e-mail has
+    outer spaces; contacts: distinct match keys; repeats: rows with an e-mail
+    beyond the first of their key.
+    """
+    e = F.col(key)
+    stats = optin.groupBy(by).agg(
+        F.count("*").alias("rows"),
+        F.count_if(e.isNull()).alias("no_email"),
+        F.count_if(e.isNotNull() & ~F.trim(e).rlike(EMAIL_SHAPE)).alias("invalid"),
+        F.count_if(e != F.trim(e)).alias("padded"),
+        F.count_distinct(email_key(e)).alias("contacts"),
+    )
+    return stats.select(by, "rows", "no_email", "invalid", "padded", "contacts",
+                        (F.col("rows") - F.col("no_email") - F.col("contacts")).alias("repeats"))

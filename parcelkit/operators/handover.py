@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from parcelkit.functions.dates import year_month
 from parcelkit.functions.shares import percent
 from parcelkit.operators.quantiles import exact_median
+from parcelkit.operators.shipments import parse_events
+
+# Tracking codes of the status funnel, in funnel order: handover to the carrier,
+# delivery, return to sender.
+FUNNEL_CODES = {"handed_over": "PEC", "delivered": "LIV", "returned": "RET"}
 
 _MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -64,3 +69,25 @@ def phone_quality_by_brand(master: DataFrame) -> DataFrame:
     return stats.select("marquetech", "shipments",
                         percent(F.col("_s"), F.col("shipments")).alias("sender_phone_pct"),
                         percent(F.col("_r"), F.col("shipments")).alias("recipient_phone_pct"))
+
+
+def status_funnel(master: DataFrame, events: DataFrame) -> DataFrame:
+    """Master shipments per brand and announcement month, and how many of them
+    reached each tracking status (any event of that exact code, any date).
+
+    Events are reduced to one row of status flags per shipment before the
+    join, so the join sees one row per shipment on each side.
+    """
+    flags = (parse_events(events)
+             .filter(F.col("parsed") & F.col("id_expedition").isNotNull()
+                     & F.col("code").isin(list(FUNNEL_CODES.values())))
+             .groupBy(F.col("id_expedition").alias("idfast"))
+             .agg(*[F.bool_or(F.col("code") == code).alias(name) for name, code in FUNNEL_CODES.items()]))
+    joined = master.select("idfast", "marquetech", year_month(F.col("dateannonce")).alias("month")) \
+        .join(flags, "idfast", "left")
+    counts = joined.groupBy("marquetech", "month").agg(
+        F.count("*").alias("shipments"),
+        *[F.count_if(F.col(name)).alias(name) for name in FUNNEL_CODES])
+    return counts.select(
+        "marquetech", "month", "shipments", *FUNNEL_CODES,
+        percent(F.col("delivered"), F.col("shipments")).alias("delivered_pct"))

@@ -49,3 +49,8 @@ def publish_optin_list(spark: SparkSession, optin_dir: str, optout_file: str, ou
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Read a published list back with every column as text."""
     return read_csv_list(spark, path)
+
+
+def optin_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, malformed, padded and repeated e-mails of the opt-in list, per source."""
+    return co.list_quality(read_table(spark, data_dir, "optin"))

@@ -135,3 +135,8 @@ def announcement_validation_quarantine(spark: SparkSession, data_dir: str,
         .write.mode("overwrite").parquet(valid_dir)
     checked.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
     return checked
+
+
+def shipment_status_funnel(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Master shipments per brand and month that were handed over, delivered, returned."""
+    return ho.status_funnel(_master(spark, data_dir, as_of), _events(spark, data_dir))

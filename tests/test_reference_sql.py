@@ -46,6 +46,8 @@ JOBS = {
     "web_user_segmentation_with_prospects": web.web_user_segmentation_with_prospects,
     "recency_segment_counts": web.recency_segment_counts,
     "pickup_point_activity": web.pickup_point_activity,
+    "shipment_status_funnel": shipments.shipment_status_funnel,
+    "optin_list_quality": consent.optin_list_quality,
 }
 
 SQL = reference_sql()
