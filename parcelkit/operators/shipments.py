@@ -150,13 +150,21 @@ def announcement_versions(raw: DataFrame, as_of: str = DEFAULT_AS_OF, years: int
 
 
 def duplicate_announcements(raw: DataFrame, as_of: str = DEFAULT_AS_OF, years: int = 4) -> DataFrame:
-    """Shipments with at least two distinct valid landed rows in the window."""
-    rows = valid_announcements(raw, as_of, years, keep=("json", "ingested_at")).dropDuplicates(
-        ["json", "ingested_at"])
+    """Shipments with at least two distinct valid landed rows in the window.
+
+    Documents are compared by their SHA-256 digest, so the shuffles move 32
+    bytes per row instead of the document text. Landed rows are first reduced
+    to distinct (shipment, document, landing time), then counted per shipment.
+    """
+    rows = (valid_announcements(raw, as_of, years, keep=("json", "ingested_at"))
+            .select("idfast", F.sha2(F.col("json"), 256).alias("doc"), "ingested_at",
+                    "dateannonce", "codeenseigne")
+            .groupBy("idfast", "doc", "ingested_at")
+            .agg(F.min("dateannonce").alias("dateannonce"), F.min("codeenseigne").alias("codeenseigne")))
     return (
         rows.groupBy("idfast")
         .agg(F.count("*").alias("_rows"),
-             F.count_distinct("json").alias("versions"),
+             F.count_distinct("doc").alias("versions"),
              F.min("dateannonce").alias("first_announced"),
              F.max("dateannonce").alias("last_announced"),
              F.count_distinct("codeenseigne").alias("retailers"))
