@@ -20,20 +20,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, without trailing slash.
+    """Return the session's shared folder for job tables, without trailing slash.
 
     Reads ``spark.checkpoint.dir`` (or the folder set with
-    ``SparkContext.setCheckpointDir``). Raises when neither is set: a job must
-    not fall back to a machine-local temporary folder on a cluster.
+    ``SparkContext.setCheckpointDir``); when neither is set, uses a
+    ``_parcelkit`` folder in the session's warehouse directory
+    (``spark.sql.warehouse.dir``), where managed tables live. It never falls
+    back to a machine-local temporary folder.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage (or call "
-            "SparkContext.setCheckpointDir) before running jobs that write tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to shared storage before running jobs that write tables")
+        path = f"{warehouse.rstrip('/')}/_parcelkit"
     return path.rstrip("/")
 
 
