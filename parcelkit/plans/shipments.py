@@ -119,22 +119,29 @@ def late_ingestion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def announcement_validation_quarantine(spark: SparkSession, data_dir: str,
-                                       valid_dir: str | None = None,
-                                       quarantine_dir: str | None = None) -> DataFrame:
-    """Validate every landed announcement.
+                                       out_dir: str | None = None) -> DataFrame:
+    """Validate every landed announcement and route it, in one pass.
 
-    Valid rows are written onward (``valid_dir``) and rejected rows, with
-    their reason, to a quarantine table (``quarantine_dir``). Returns every
-    landed row with ``reject_reason`` (NULL when valid).
+    Rows are written once under ``out_dir`` partitioned by outcome: valid rows
+    go onward to ``outcome=valid`` and rejected rows, with their reason, to the
+    quarantine table ``outcome=quarantine``. Returns every landed row with
+    ``reject_reason`` (NULL when valid).
     """
-    checked = store.materialize(sh.validate_announcements(_announcements(spark, data_dir)),
-                                "announcement-checks")
-    valid_dir = valid_dir or store.new_folder(spark, "announcements_valid")
-    quarantine_dir = quarantine_dir or store.new_folder(spark, "announcements_quarantine")
-    checked.filter(F.col("reject_reason").isNull()).drop("reject_reason") \
-        .write.mode("overwrite").parquet(valid_dir)
-    checked.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
-    return checked
+    checked = sh.validate_announcements(_announcements(spark, data_dir))
+    outcome = F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    path = out_dir or store.new_folder(spark, "announcement_checks")
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path).select("json", "ingested_at", "reject_reason")
+
+
+def valid_announcements_table(spark: SparkSession, checks_dir: str) -> DataFrame:
+    """The valid rows written by ``announcement_validation_quarantine``."""
+    return spark.read.parquet(f"{checks_dir.rstrip('/')}/outcome=valid").drop("reject_reason")
+
+
+def quarantine_table(spark: SparkSession, checks_dir: str) -> DataFrame:
+    """The rejected rows, with their reason, written by ``announcement_validation_quarantine``."""
+    return spark.read.parquet(f"{checks_dir.rstrip('/')}/outcome=quarantine")
 
 
 def shipment_status_funnel(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -148,3 +148,14 @@ def test_parse_happens_once_per_document(spark):
     plan = sh.valid_announcements(landed(spark, [announcement("1", "2024-05-01T00:00:00")]))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert text.count("parseJson") == 1
+
+
+def test_quarantine_job_routes_rows_in_one_write(spark, sf0001, scratch_dir):
+    from parcelkit.plans import shipments as jobs
+    out = f"{scratch_dir}/checks"
+    every = jobs.announcement_validation_quarantine(spark, sf0001, out_dir=out)
+    valid = jobs.valid_announcements_table(spark, out)
+    rejected = jobs.quarantine_table(spark, out)
+    assert valid.count() + rejected.count() == every.count()
+    assert rejected.filter("reject_reason IS NULL").count() == 0
+    assert valid.columns == ["json", "ingested_at"]
