@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelkit import store
 from parcelkit.functions.dates import year_month
 from parcelkit.functions.shares import percent
 from parcelkit.operators.quantiles import exact_median
@@ -26,13 +27,14 @@ def _delays(handled: DataFrame) -> DataFrame:
 
 def handover_delay_by_month(handled: DataFrame) -> DataFrame:
     """Shipments, mean and exact median delay (hours) per brand and announcement month."""
-    delays = _delays(handled)
     keys = ["marquetech", "month"]
+    # written once: the mean and the median both read the narrow delay table
+    delays = store.materialize(_delays(handled).select(*keys, "delay_us"), "handover-delays")
     # the mean is taken on exact integer microseconds, then scaled once
     stats = delays.groupBy(*keys).agg(
         F.count("*").alias("shipments"),
         (F.sum("delay_us") / F.count("*") / F.lit(_MICROS_PER_HOUR)).alias("avg_delay_hours"))
-    median = exact_median(delays, keys, "delay_us", scale=_MICROS_PER_HOUR)
+    median = exact_median(delays, keys, "delay_us", scale=_MICROS_PER_HOUR, written=True)
     return stats.join(median, keys, "left").select(
         *keys, "shipments", "avg_delay_hours", F.col("median").alias("median_delay_hours"))
 

@@ -69,7 +69,7 @@ def kth_smallest(values: DataFrame, keys: Sequence[str], value: str, targets: Da
 
 
 def exact_median(values: DataFrame, keys: Sequence[str], value: str, scale: float = 1.0,
-                 max_in_task: int = 1_000_000) -> DataFrame:
+                 max_in_task: int = 1_000_000, written: bool = False) -> DataFrame:
     """Median of integral ``value`` per group, divided by ``scale``.
 
     Odd counts give the middle value; even counts the mean of the two middle
@@ -77,10 +77,15 @@ def exact_median(values: DataFrame, keys: Sequence[str], value: str, scale: floa
 
     Groups of at most ``max_in_task`` values (a bounded list of longs) are
     sorted inside one task in a single pass; larger groups go through
-    ``kth_smallest``, which never holds a group in one task.
+    ``kth_smallest``, which never holds a group in one task. Pass
+    ``written=True`` when ``values`` already reads a written table.
     """
     keys = list(keys)
+    # the narrow (keys, value) projection is written once: the size check, the
+    # one-pass path and the radix rounds all read it instead of recomputing it
     present = values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v"))
+    if not written:
+        present = store.materialize(present, "median-values")
     sizes = present.groupBy(*keys).agg(F.count("*").alias("n"))
     low = F.floor((F.col("n") + 1) / 2).cast("long")
     high = F.floor(F.col("n") / 2 + 1).cast("long")
