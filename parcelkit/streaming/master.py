@@ -83,7 +83,7 @@ def stream_announcements_to_master(spark: SparkSession, landed: DataFrame, table
 
 def upsert_master_by_day(spark: SparkSession, announcements: DataFrame, table_root: str,
                          quarantine_root: str, as_of: str = DEFAULT_AS_OF,
-                         days_per_commit: int = 183, max_commits: int | None = None,
+                         days_per_commit: int = 366, max_commits: int | None = None,
                          buckets: int = 64) -> DataFrame:
     """Merge landed announcements into the master one landing day at a time.
 
