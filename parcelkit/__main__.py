@@ -3,8 +3,8 @@
     spark-submit --py-files parcelkit.zip -m parcelkit JOB DATA_DIR [--as-of T] [--since T] [--out DIR]
     python -m parcelkit JOB DATA_DIR ...
 
-The job's result is written as Parquet to ``--out`` (replacing that folder),
-or its first rows are printed. ``python -m parcelkit --list`` names the jobs.
+The job's result is written as Parquet to ``--out`` (a folder that must not
+exist yet), or its first rows are printed. ``python -m parcelkit --list`` names the jobs.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"parcelkit-{args.job}").getOrCreate()
     result = fn(spark, args.data_dir, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
     return 0

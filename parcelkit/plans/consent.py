@@ -37,8 +37,8 @@ def publish_optin_list(spark: SparkSession, optin_dir: str, optout_file: str, ou
                        as_of: str, optout_key: str = "email_optout") -> str:
     """Read the CSV lists, remove opt-outs and publish ``Base_Optin_<yyyyMMdd>.csv``.
 
-    ``out_dir`` is overwritten, so earlier dated files in it are replaced.
-    Returns the path of the published file.
+    ``out_dir`` must be a new folder; it ends up holding exactly that one
+    file. Returns the path of the published file.
     """
     optin = read_optin_csv(spark, optin_dir)
     optout = read_optout_csv(spark, optout_file)

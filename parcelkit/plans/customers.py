@@ -23,7 +23,7 @@ def customer_activity_cohorts(spark: SparkSession, data_dir: str, as_of: str = D
     base = cu.activity_cohorts(read_table(spark, data_dir, "recruits"),
                                read_table(spark, data_dir, "accounts"), as_of)
     path = out_dir or store.new_folder(spark, "customer_email_base")
-    base.write.mode("overwrite").parquet(path)
+    base.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

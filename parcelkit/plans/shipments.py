@@ -30,7 +30,7 @@ def shipment_master_build(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     """Build the shipment master and write it as a Parquet table; returns the table."""
     master = sh.shipment_master(_announcements(spark, data_dir), as_of)
     path = out_dir or store.new_folder(spark, "shipment_master")
-    master.write.mode("overwrite").parquet(path)
+    master.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -69,7 +69,7 @@ def handled_shipments(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     handled = sh.handled_shipments(_master(spark, data_dir, as_of),
                                    sh.first_handover(_events(spark, data_dir), as_of))
     path = out_dir or store.new_folder(spark, "handled_shipments")
-    handled.write.mode("overwrite").parquet(path)
+    handled.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -130,7 +130,7 @@ def announcement_validation_quarantine(spark: SparkSession, data_dir: str,
     checked = sh.validate_announcements(_announcements(spark, data_dir))
     outcome = F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     path = out_dir or store.new_folder(spark, "announcement_checks")
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    checked.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return spark.read.parquet(path).select("json", "ingested_at", "reject_reason")
 
 

@@ -1,5 +1,9 @@
 """Exports: Parquet and CSV folders, and the dated single-file CSV.
 
+An export writes into a folder that must not exist yet: exports never delete
+or replace files that are already there. Each run publishes to a new folder
+(for example one per reference date), and readers pick the latest.
+
 Marketing tools expect one file per export. ``repartition(1)`` moves the data
 to one task only for the write itself, so the stages that compute the result
 keep their full parallelism (``coalesce(1)`` would pull the whole last stage
@@ -25,14 +29,14 @@ def _one(df: DataFrame, single_file: bool) -> DataFrame:
 
 
 def export_parquet(df: DataFrame, folder: str, single_file: bool = True) -> str:
-    """Write ``df`` as Parquet into ``folder``, replacing what it held."""
-    _one(df, single_file).write.mode("overwrite").parquet(folder)
+    """Write ``df`` as Parquet into the new folder ``folder``."""
+    _one(df, single_file).write.mode("errorifexists").parquet(folder)
     return folder
 
 
 def export_csv(df: DataFrame, folder: str, single_file: bool = True) -> str:
-    """Write ``df`` as UTF-8 CSV with a header into ``folder``, replacing what it held."""
-    _one(df, single_file).write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)
+    """Write ``df`` as UTF-8 CSV with a header into the new folder ``folder``."""
+    _one(df, single_file).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(folder)
     return folder
 
 
@@ -52,7 +56,7 @@ def part_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
 def export_dated_csv(df: DataFrame, folder: str, prefix: str, stamp: str) -> str:
     """Write one CSV file named ``<prefix>_<stamp>.csv`` into ``folder``.
 
-    The folder is overwritten first, so earlier dated files in it are gone.
+    ``folder`` must not exist yet, so it ends up holding this one dated file.
     Spark writes exactly one ``part-*.csv`` (a header-only file for an empty
     result); it is then renamed through the Hadoop file system of the folder,
     which also works for object stores. Returns the final file path.

@@ -90,14 +90,19 @@ def test_dated_export_round_trips_values(spark, scratch_dir):
         "struct<email:string,first_name:string,postal_code:string>"
 
 
-def test_republishing_replaces_the_dated_file_and_empty_gives_a_header(spark, scratch_dir):
+def test_publishing_never_replaces_files_and_empty_gives_a_header(spark, scratch_dir):
     write_lists(scratch_dir)
     out = f"{scratch_dir}/published"
-    publish_optin_list(spark, f"{scratch_dir}/optin", f"{scratch_dir}/optout.csv", out, "2024-10-30")
+    first = publish_optin_list(spark, f"{scratch_dir}/optin", f"{scratch_dir}/optout.csv", out, "2024-10-30")
+    with pytest.raises(Exception):
+        publish_optin_list(spark, f"{scratch_dir}/optin", f"{scratch_dir}/optout.csv", out, "2024-10-31")
+    assert os.path.exists(first)
     with open(f"{scratch_dir}/optout.csv", "a", encoding="utf-8") as f:
         f.write(";blank\n")                       # a NULL opt-out empties the NOT IN result
-    path = publish_optin_list(spark, f"{scratch_dir}/optin", f"{scratch_dir}/optout.csv", out, "2024-10-31")
-    visible = sorted(n for n in os.listdir(out) if n.endswith(".csv") and not n.startswith("."))
+    path = publish_optin_list(spark, f"{scratch_dir}/optin", f"{scratch_dir}/optout.csv",
+                              f"{scratch_dir}/published-2", "2024-10-31")
+    visible = sorted(n for n in os.listdir(f"{scratch_dir}/published-2")
+                     if n.endswith(".csv") and not n.startswith("."))
     assert visible == ["Base_Optin_20241031.csv"]
     with open(path, encoding="utf-8") as f:
         assert f.read().strip() == "email,first_name,postal_code"
