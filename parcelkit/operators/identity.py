@@ -33,10 +33,14 @@ def phone_links(master: DataFrame) -> DataFrame:
 def connected_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(email, label): smallest e-mail reachable from each linked e-mail."""
     edges = store.materialize(links.select("email", "phone"), "identity-links")
-    labels = edges.select("email").distinct().withColumn("label", F.col("email"))
+    labels = None
     for _ in range(max_rounds):
-        by_phone = (edges.join(labels, "email")
-                    .groupBy("phone").agg(F.min("label").alias("plabel")))
+        if labels is None:
+            # first round: every e-mail starts as its own label
+            by_phone = edges.groupBy("phone").agg(F.min("email").alias("plabel"))
+        else:
+            by_phone = (edges.join(labels, "email")
+                        .groupBy("phone").agg(F.min("label").alias("plabel")))
         spread = (edges.join(by_phone, "phone")
                   .groupBy("email").agg(F.min("plabel").alias("label")))
         hop = spread.alias("a").join(spread.alias("b"), F.col("a.label") == F.col("b.email"), "left")
@@ -45,7 +49,8 @@ def connected_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
                        F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
                        .alias("label")),
             "identity-labels")
-        changed = (nxt.join(labels.withColumnRenamed("label", "old"), "email")
+        old = labels if labels is not None else edges.select("email").distinct().withColumn("label", F.col("email"))
+        changed = (nxt.join(old.withColumnRenamed("label", "old"), "email")
                    .filter(F.col("label") != F.col("old")).count())
         labels = nxt
         if changed == 0:
