@@ -50,3 +50,16 @@ def test_cohorts_are_disjoint_ranges_of_first_activity(spark):
                for r in cu.cohort_summary(cu.activity_cohorts(recruits, accounts, AS_OF)).collect()}
     assert summary == {"activ_an_1": (3, 2, 1), "activ_12": (1, 1, 0), "activ_24": (2, 1, 1),
                        "activ_36": (1, 1, 0)}
+
+
+def test_segmentation_build_registers_three_session_tables(spark, sf0001):
+    from parcelkit.plans import customers as jobs
+    from parcelkit.plans import shipments
+    counts = {r.table: r.rows for r in jobs.segmentation_database_build(spark, sf0001).collect()}
+    assert set(counts) == {"datalake_client", "client", "base_client_email"}
+    assert counts["datalake_client"] == spark.table("datalake_client").count() \
+        == shipments.shipment_master_build(spark, sf0001).count()
+    assert counts["client"] == shipments.handled_shipments(spark, sf0001).count()
+    assert counts["base_client_email"] == jobs.customer_activity_cohorts(spark, sf0001).count()
+    assert spark.sql("SELECT COUNT(*) AS n FROM client c JOIN datalake_client d USING (idfast)").first().n \
+        == counts["client"]
