@@ -54,13 +54,12 @@ def parse_announcements(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return (
         doc.with_parsed(raw, keep)
         .select(*keep, F.col("_doc").isNotNull().alias("parsed"), *fields,
-                doc.text(F.col("_doc"), doc.ANNOUNCEMENT_DATE).alias("date_text"),
                 doc.timestamp(F.col("_doc"), doc.ANNOUNCEMENT_DATE).alias("dateannonce"))
     )
 
 
-def reject_reason(parsed: DataFrame) -> Column:
-    """First failing check of a parsed announcement, NULL when valid."""
+def reject_reason() -> Column:
+    """First failing check of a parsed announcement (see ``parse_announcements``), NULL when valid."""
     missing = None
     for k in REQUIRED_KEYS:
         missing = F.col(k).isNull() if missing is None else (missing | F.col(k).isNull())
@@ -74,7 +73,7 @@ def reject_reason(parsed: DataFrame) -> Column:
 def validate_announcements(raw: DataFrame) -> DataFrame:
     """Every landed row, unchanged, with ``reject_reason`` (NULL when valid)."""
     parsed = parse_announcements(raw, keep=("json", "ingested_at"))
-    return parsed.select("json", "ingested_at", reject_reason(parsed).alias("reject_reason"))
+    return parsed.select("json", "ingested_at", reject_reason().alias("reject_reason"))
 
 
 def in_announcement_window(as_of: str, years: int = 4) -> Column:
@@ -87,7 +86,7 @@ def valid_announcements(raw: DataFrame, as_of: str = DEFAULT_AS_OF, years: int =
                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed announcements that are valid and inside the window, one row per landed row."""
     parsed = parse_announcements(raw, keep=keep)
-    return parsed.filter(reject_reason(parsed).isNull() & in_announcement_window(as_of, years))
+    return parsed.filter(reject_reason().isNull() & in_announcement_window(as_of, years))
 
 
 def flatten_announcements(raw: DataFrame, as_of: str = DEFAULT_AS_OF, years: int = 4) -> DataFrame:

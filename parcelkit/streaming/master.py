@@ -110,7 +110,7 @@ def upsert_master_by_day(spark: SparkSession, announcements: DataFrame, table_ro
         version = 0 if latest is None else latest + 1
         # parse the batch once; both the quarantine and the merge read it
         parsed = sh.parse_announcements(batch, keep=("json", "ingested_at"))
-        parsed = parsed.withColumn("reject_reason", sh.reject_reason(parsed)).persist()
+        parsed = parsed.withColumn("reject_reason", sh.reject_reason()).persist()
         try:
             rejected = f"{quarantine_root.rstrip('/')}/{version:012d}-{uuid.uuid4().hex}"
             (parsed.filter(F.col("reject_reason").isNotNull())
