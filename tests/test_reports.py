@@ -221,3 +221,20 @@ def test_approximate_delay_quantiles_are_within_one_percent_of_rank(spark):
         exact_rank = -(-int(q * n * 1000) // 1000)
         ranks = [i + 1 for i, d in enumerate(delays) if d == pytest.approx(value, abs=1e-9)]
         assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
+
+
+def test_approximate_recipients_per_department_match_exact_counts(spark):
+    import os
+    from parcelkit.functions.keys import email_key
+    from parcelkit.sources.tables import read_table
+    from tests.conftest import data_root
+    snapshot = read_table(spark, os.path.join(data_root(), "sf0.1"), "parcel_snapshot")
+    approx = {r.department: r.recipients for r in profiles.approx_recipients_by_department(snapshot).collect()}
+    exact = {r.department: r.n for r in (
+        snapshot.filter((F.col("event_type") == "ParcelDelivered") & (F.col("recipient_country") == "FR")
+                        & F.col("recipient_postal_code").isNotNull()
+                        & ~F.col("recipient_postal_code").startswith("@"))
+        .groupBy(F.substring("recipient_postal_code", 1, 2).alias("department"))
+        .agg(F.count_distinct(email_key("recipient_email")).alias("n")).collect())}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[d] - exact[d]) <= 0.02 * exact[d] for d in exact)
