@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from parcelkit import DEFAULT_AS_OF, store
+from parcelkit.functions.dates import ts
 from parcelkit.operators import shipments as sh
 from parcelkit.sources.tables import read_table
 from parcelkit.streaming.tables import BUCKET, BucketedTable
@@ -105,7 +106,11 @@ def upsert_master_by_day(spark: SparkSession, announcements: DataFrame, table_ro
         if max_commits is not None and commits >= max_commits:
             break
         chunk = pending[start:start + days_per_commit]
-        batch = landed.filter(F.col("_day").isin([F.lit(d).cast("date") for d in chunk])).drop("_day")
+        # the range on the raw column reaches the Parquet scan (row-group
+        # skipping on landing-time-ordered files); the day list keeps it exact
+        in_range = ((F.col("ingested_at") >= ts(f"{chunk[0]} 00:00:00"))
+                    & (F.col("ingested_at") < F.timestamp_add("DAY", F.lit(1), ts(f"{chunk[-1]} 00:00:00"))))
+        batch = landed.filter(in_range & F.col("_day").isin([F.lit(d).cast("date") for d in chunk])).drop("_day")
         latest = table.latest_version()
         version = 0 if latest is None else latest + 1
         # parse the batch once; both the quarantine and the merge read it
