@@ -4,8 +4,8 @@ E-mails and phones form a bipartite graph; an identity is a connected
 component, named by its smallest e-mail. Components are found by min-label
 propagation with DataFrame joins and grouped ``min`` (which combines map-side,
 so a placeholder number shared by a large share of e-mails is reduced before
-it is shuffled), plus one pointer-jumping step per round (an e-mail adopts its
-label's label), which shortens long chains. Each round's labels are written to
+it is shuffled): two hops plus one pointer-jumping step (an e-mail adopts its
+label's label) per written round, which shortens long chains. Each round's labels are written to
 the shared folder, so lineage stays one round long. Rounds stop when no label
 changes; the only value brought back to the driver is that count.
 """
@@ -30,27 +30,36 @@ def phone_links(master: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(email, label): smallest e-mail reachable from each linked e-mail."""
+def _spread(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One hop: each phone takes its e-mails' smallest label, each e-mail its phones' smallest."""
+    by_phone = (edges.join(labels, "email")
+                .groupBy("phone").agg(F.min("label").alias("plabel")))
+    return (edges.join(by_phone, "phone")
+            .groupBy("email").agg(F.min("plabel").alias("label")))
+
+
+def _jump(labels: DataFrame) -> DataFrame:
+    """Pointer jumping: each e-mail also takes its label's label."""
+    hop = labels.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.email"), "left")
+    return hop.select(F.col("a.email").alias("email"),
+                      F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+
+
+def connected_labels(links: DataFrame, max_rounds: int = 100, hops_per_round: int = 2) -> DataFrame:
+    """(email, label): smallest e-mail reachable from each linked e-mail.
+
+    Each written round runs ``hops_per_round`` propagation hops and one
+    pointer jump, so fewer rounds (writes and convergence checks) are needed.
+    """
     edges = store.materialize(links.select("email", "phone"), "identity-links")
-    labels = None
+    old = edges.select("email").distinct().withColumn("label", F.col("email"))
+    labels = old
     for _ in range(max_rounds):
-        if labels is None:
-            # first round: every e-mail starts as its own label
-            by_phone = edges.groupBy("phone").agg(F.min("email").alias("plabel"))
-        else:
-            by_phone = (edges.join(labels, "email")
-                        .groupBy("phone").agg(F.min("label").alias("plabel")))
-        spread = (edges.join(by_phone, "phone")
-                  .groupBy("email").agg(F.min("plabel").alias("label")))
-        hop = spread.alias("a").join(spread.alias("b"), F.col("a.label") == F.col("b.email"), "left")
-        nxt = store.materialize(
-            hop.select(F.col("a.email").alias("email"),
-                       F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                       .alias("label")),
-            "identity-labels")
-        old = labels if labels is not None else edges.select("email").distinct().withColumn("label", F.col("email"))
-        changed = (nxt.join(old.withColumnRenamed("label", "old"), "email")
+        step = labels
+        for _ in range(hops_per_round):
+            step = _spread(edges, step)
+        nxt = store.materialize(_jump(step), "identity-labels")
+        changed = (nxt.join(labels.withColumnRenamed("label", "old"), "email")
                    .filter(F.col("label") != F.col("old")).count())
         labels = nxt
         if changed == 0:
