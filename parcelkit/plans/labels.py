@@ -34,14 +34,17 @@ def monthly_label_segments_by_parcel(spark: SparkSession, data_dir: str, since:
 
 def monthly_label_segment_counts(spark: SparkSession, data_dir: str,
                                  since: str = DEFAULT_SINCE) -> DataFrame:
+    """Senders per year, month and label-volume band."""
     parcels, users = _inputs(spark, data_dir)
     return lb.segment_counts(lb.monthly_label_segments_by_parcel(parcels, users, since))
 
 
 def label_volume_by_brand_channel_month(spark: SparkSession, data_dir: str,
                                         since: str = DEFAULT_SINCE) -> DataFrame:
+    """Labels and distinct senders per brand, billing channel and month."""
     return lb.label_volume(read_table(spark, data_dir, "parcels"), since)
 
 
 def sender_volume_top(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Top 100 sender accounts by labels created in the last twelve months."""
     return lb.top_senders(read_table(spark, data_dir, "parcels"), as_of)

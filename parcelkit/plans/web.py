@@ -16,10 +16,12 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def pickup_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct pickup-point codes of staffed points and lockers, with their type."""
     return wu.pickup_point_lookup(read_table(spark, data_dir, "pickup_locations"))
 
 
 def pickup_point_activity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct parcels dropped at and delivered to each pickup point, last 36 months."""
     return wu.pickup_point_activity(read_table(spark, data_dir, "parcel_events"),
                                     read_table(spark, data_dir, "pickup_locations"), as_of)
 
@@ -46,5 +48,6 @@ def web_user_segmentation_with_prospects(spark: SparkSession, data_dir: str,
 
 
 def recency_segment_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Opted-in French users per client status and recency band."""
     users, events, locations = _inputs(spark, data_dir)
     return wu.recency_counts(wu.web_user_segments(users, events, locations, as_of, keep_prospects=True))
