@@ -55,3 +55,20 @@ def test_optout_anti_join_sort_merges_without_broadcasts(spark, sf0001):
         assert "SortMergeJoin" in text and "LeftAnti" in text
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_events_are_aggregated_before_meeting_users(spark, sf0001):
+    from parcelkit.operators import web_users as wu
+    users, events, locations = (read_table(spark, sf0001, t)
+                                for t in ("web_users", "parcel_events", "pickup_locations"))
+    plan = wu.web_user_segments(users, events, locations)._jdf.queryExecution().optimizedPlan().toString()
+    # the join on the normalised e-mail key has an aggregate below it on the events side
+    join_at = plan.find("Join Inner, (_key")
+    assert join_at >= 0
+    assert "Aggregate [_key" in plan[join_at:]
+
+
+def test_label_pairs_are_never_materialised(spark, sf0001):
+    plan = labels.monthly_label_segments(spark, sf0001)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
