@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit import store
-from parcelkit.llm import language, packing, quality, quality_rules, token_counts, token_table, toxicity
+from parcelkit.llm import decontamination, language, near_duplicates, packing, quality, quality_rules, token_counts, token_table, toxicity
 from parcelkit.llm.tokens import share_tokenizer
 from parcelkit.sources.tables import read_table
 
@@ -79,3 +79,14 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     model = quality_rules.fit_rules(docs, labels(spark, data_dir))
     return quality_rules.apply_rules(docs.select("doc_id", "text"), model).drop("text")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(documents(spark, data_dir))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with their places."""
+    found = decontamination.find_benchmark_passages(documents(spark, data_dir).select("doc_id", "text"), read_table(spark, data_dir, "benchmark", ("item_id", "text")))
+    return found.select("doc_id", F.inline("passages"))
