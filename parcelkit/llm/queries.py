@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit import store
-from parcelkit.llm import decontamination, language, near_duplicates, packing, quality, quality_rules, token_counts, token_table, toxicity
+from parcelkit.llm import decontamination, language, language_model, near_duplicates, packing, quality, quality_rules, token_counts, token_table, toxicity
 from parcelkit.llm.tokens import share_tokenizer
 from parcelkit.sources.tables import read_table
 
@@ -90,3 +90,9 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, with their places."""
     found = decontamination.find_benchmark_passages(documents(spark, data_dir).select("doc_id", "text"), read_table(spark, data_dir, "benchmark", ("item_id", "text")))
     return found.select("doc_id", F.inline("passages"))
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document under a language model of the corpus."""
+    scored = language_model.score_texts(documents(spark, data_dir).select("doc_id", "text", (~_held_out(5, 1)).alias("learned")), "learned")
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
