@@ -31,7 +31,7 @@ from parcelkit import store
 from parcelkit.llm.words import hash_words, listed, scramble, slices, split_words
 
 CONTEXTS = 1 << 16
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 _SCHEMA = "block bigint, shard int, data binary"
 
 

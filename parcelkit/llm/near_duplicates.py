@@ -222,10 +222,12 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     left = store.materialize(rest.select(F.col("a").alias("doc_id")).distinct(), "duplicate-candidates")
     to_bits = F.arrow_udf(_fine_bits, "array<bigint>")
     fine = docs.join(left, "doc_id", "left_semi").select("doc_id", to_bits("text").alias("bits")).groupBy(F.col("doc_id").alias("a")).agg(F.first("bits").alias("bits"))
-    rest = store.materialize(rest.join(fine, "a").withColumn("sketch", F.struct("sketch.*", F.col("bits").alias("fine"))), "duplicate-rest")
+    bands = texts.groupBy(F.col("first").alias("a")).agg(F.first("sketch.bands").alias("bands"))
+    rest = store.materialize(rest.join(fine, "a").join(bands, "a").withColumn("sketch", F.struct("sketch.*", F.col("bits").alias("fine"), "bands")).drop("bits", "bands"), "duplicate-rest")
     outside = rest.filter("label != centre_label").select("bucket", "a", "label", "sketch")  # the centre's group has no links among itself to find
     others = rest.select(F.col("bucket").alias("in"), F.col("a").alias("b"), F.col("label").alias("other"), F.col("sketch").alias("other_sketch"), (F.col("label") == F.col("centre_label")).alias("central"))
-    pairs = (outside.join(others, (F.col("bucket") == F.col("in")) & (F.col("central") | (F.col("label") < F.col("other"))) & _may_be_alike("sketch", "other_sketch", least) & _bits_agree("sketch", "other_sketch", "fine", least, FINE))
+    pairs = (outside.join(others, (F.col("bucket") == F.col("in")) & (F.col("central") | (F.col("label") < F.col("other"))) & _may_be_alike("sketch", "other_sketch", least) & _bits_agree("sketch", "other_sketch", "fine", least, FINE)
+                          & (F.array_min(F.array_intersect("sketch.bands", "other_sketch.bands")) == F.col("bucket")))  # a pair meets in one bucket only
              .groupBy("a", "b").agg(F.min("label").alias("label"), F.min("other").alias("other")))
     links = _verified(store.materialize(pairs, "duplicate-pairs"), docs, least)
     if not links.isEmpty():

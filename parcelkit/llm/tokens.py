@@ -28,6 +28,8 @@ from parcelkit.llm.words import hash_words, listed, slices
 REMEMBERED = 1 << 21
 _SPACE = r"\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _ENDINGS = ".,!;:?"
+#: Digits and Latin letters that stay one letter when they are normalised (capital dotted I doesn't).
+_LETTER = r"[0-9A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}]"
 
 
 class Tokens(NamedTuple):
@@ -101,7 +103,7 @@ class Encoder:
             codes, words = np.searchsorted(used, codes), words.take(pa.array(used))
         key = pc.ascii_lower(words) if self.no_case else words
         stems = pc.utf8_rtrim(key, characters=_ENDINGS)  # marks after a letter or digit are encoded by themselves
-        stems = pc.if_else(pc.match_substring_regex(stems, r"[\p{L}\p{N}]\z"), stems, key)
+        stems = pc.if_else(pc.match_substring_regex(stems, _LETTER + r"\z"), stems, key)
         sizes = pc.utf8_length(key).to_numpy(zero_copy_only=False).astype(np.int64)
         cut = pc.utf8_length(stems).to_numpy(zero_copy_only=False).astype(np.int64)
         ends = [w[len(w) - n :] if n else "" for w, n in zip(listed(key), sizes - cut)]

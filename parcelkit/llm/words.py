@@ -78,9 +78,11 @@ def character_grams(words: list[str], sizes: tuple[int, ...], buckets: int) -> t
     """
     points = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
     blanks = np.cumsum(points == 32)
-    owners, found = [], []
+    owners, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for n in sizes:
         starts = len(points) - n + 1
+        if starts <= 0:
+            continue
         hashed = np.full(starts, n, np.uint64)
         for j in range(n):
             hashed = hashed * np.uint64(0x100000001B3) + points[j : starts + j]
