@@ -12,7 +12,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,8 @@ from tokenizers import Tokenizer
 from parcelkit.llm.words import hash_words, listed, slices
 
 #: Words that one worker process remembers; beyond it, it starts anew.
-REMEMBERED = 1 << 21
+REMEMBERED = 1 << 20
+_SLICE, _GROUP = 4 << 20, 1 << 17  # bytes split at once; characters encoded at once
 _SPACE = r"\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _ENDINGS = ".,!;:?"
 #: Digits and Latin letters that stay one letter when they are normalised (capital dotted I doesn't).
@@ -69,10 +70,17 @@ class Encoder:
         self.ids, self.begins = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = (self.tokenizer.encode_batch if self.with_starts else self.tokenizer.encode_batch_fast)(texts, add_special_tokens=False)
-        ids = [x.ids for x in found]
-        starts = np.fromiter((a for x in found for a, _ in x.offsets), np.int32) if self.with_starts else np.zeros(0, np.int32)
-        return np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter(chain.from_iterable(ids), np.int32), starts
+        """Encode in small groups: the library keeps far more of each token than its id."""
+        many, ids, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        group = np.cumsum([len(x) for x in texts]) // _GROUP
+        for a, b in pairwise([0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]):
+            found = (self.tokenizer.encode_batch if self.with_starts else self.tokenizer.encode_batch_fast)(texts[a:b], add_special_tokens=False)
+            listed_ids = [x.ids for x in found]
+            many.append(np.fromiter(map(len, listed_ids), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(listed_ids), np.int32))
+            if self.with_starts:
+                starts.append(np.fromiter((at for x in found for at, _ in x.offsets), np.int32))
+        return np.concatenate(many), np.concatenate(ids), np.concatenate(starts)
 
     def _look_up(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each distinct part begin, and how many they are."""
@@ -127,7 +135,7 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[pa.Array, Tokens]]:
         """Texts and their ids, slice by slice."""
-        for texts in slices(column):
+        for texts in slices(column, _SLICE):
             if len(self.known) > REMEMBERED:
                 self.forget()
             if self.drops_space and not self.with_starts:
