@@ -40,12 +40,19 @@ EVENT_FIELDS = {
 }
 EVENT_DATE = "$.date"
 
-_OBJECT_START = r"^\s*\{"
+_OBJECT_START, _OBJECT_END = r"^\s*\{", r"\}\s*$"
 
 
 def parse(json_text: Column) -> Column:
-    """VARIANT of a JSON object document; NULL when it is not a valid object."""
-    return F.when(json_text.rlike(_OBJECT_START), F.try_parse_json(json_text))
+    """VARIANT of a JSON object document; NULL when it is not one valid object.
+
+    The parser ignores what follows a complete value, so the document is parsed
+    as the only element of an array.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), json_text, F.lit("]")))
+    element = lambda doc, n: F.try_variant_get(doc, f"$[{n}]", "variant")
+    only = F.transform(F.array(in_array), lambda doc: F.when(element(doc, 1).isNull(), element(doc, 0)))[0]
+    return F.when(json_text.rlike(_OBJECT_START) & json_text.rlike(_OBJECT_END), only)
 
 
 def text(doc: Column, path: str) -> Column:

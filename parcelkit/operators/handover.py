@@ -33,7 +33,7 @@ def handover_delay_by_month(handled: DataFrame) -> DataFrame:
     # the mean is taken on exact integer microseconds, then scaled once
     stats = delays.groupBy(*keys).agg(
         F.count("*").alias("shipments"),
-        (F.sum("delay_us") / F.count("*") / F.lit(_MICROS_PER_HOUR)).alias("avg_delay_hours"))
+        (F.sum(F.col("delay_us").cast("decimal(38,0)")).cast("double") / F.count("*") / F.lit(_MICROS_PER_HOUR)).alias("avg_delay_hours"))
     median = exact_median(delays, keys, "delay_us", scale=_MICROS_PER_HOUR, written=True)
     return stats.join(median, keys, "left").select(
         *keys, "shipments", "avg_delay_hours", F.col("median").alias("median_delay_hours"))

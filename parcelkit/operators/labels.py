@@ -52,6 +52,11 @@ def _monthly(parcels: DataFrame, since: str) -> DataFrame:
         F.year("date_creation").alias("annee"), F.month("date_creation").alias("mois"))
 
 
+def _pairs() -> Column:
+    """Product of two label counts, which can exceed a bigint."""
+    return F.col("labels").cast("decimal(19,0)") * F.col("created").cast("decimal(19,0)")
+
+
 def monthly_label_segments(parcels: DataFrame, users: DataFrame, since: str = DEFAULT_SINCE,
                            brands: Sequence[str] = BRANDS,
                            channels: Sequence[str] = CHANNELS) -> DataFrame:
@@ -68,7 +73,7 @@ def monthly_label_segments(parcels: DataFrame, users: DataFrame, since: str = DE
         per_user_month.join(_private_senders(users), "id_utilisateur")
         .groupBy("email_expediteur", "annee", "mois").agg(F.sum("created").alias("created"))
     )
-    n = F.col("labels") * F.col("created")
+    n = _pairs()
     return per_email_month.join(per_email, "email_expediteur").select(
         "annee", "mois", "email_expediteur", label_band(n).alias("segment_etiquettes"))
 
@@ -91,7 +96,7 @@ def monthly_label_segments_by_parcel(parcels: DataFrame, users: DataFrame,
     n = (
         owned.join(created, ["numero_colis", "id_utilisateur"])
         .groupBy("email_expediteur", "annee", "mois")
-        .agg(F.sum(F.col("labels") * F.col("created")).alias("n"))
+        .agg(F.sum(_pairs()).alias("n"))
     )
     return n.select("annee", "mois", "email_expediteur", label_band(F.col("n")).alias("segment_etiquettes"))
 

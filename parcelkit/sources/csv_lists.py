@@ -2,7 +2,7 @@
 
 Every column is read as text: type inference would turn postcode ``01000``
 into ``1000``. Malformed lines are tolerated (``PERMISSIVE``), an empty field
-reads as NULL, and values keep their padding. Each file's header is checked
+reads as NULL, and values keep their padding, doubled quotes and line breaks. Each file's header is checked
 against the columns (``enforceSchema=False``), so a file of the folder with
 reordered columns fails instead of silently swapping them.
 """
@@ -10,10 +10,11 @@ reordered columns fails instead of silently swapping them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_csv_list(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    return (
+    rows = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
@@ -22,8 +23,12 @@ def read_csv_list(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
+    # a file that mixes line endings leaves carriage returns at the ends of its lines
+    return rows.select(*(F.nullif(F.regexp_replace(F.col(f"`{c}`"), "\r$", ""), F.lit("")).alias(c) for c in rows.columns))
 
 
 def read_optin_csv(spark: SparkSession, folder: str) -> DataFrame:

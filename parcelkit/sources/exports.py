@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 _CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
+    "escape": '"',  # a quote within a value is doubled
     # keep padding: the writer trims values by default
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
