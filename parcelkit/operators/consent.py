@@ -44,26 +44,20 @@ def suppress_optouts(optin: DataFrame, optout: DataFrame, key: str = "email",
     return kept.select(*optin.columns)
 
 
-def suppression_status(optin: DataFrame, optout: DataFrame, key: str = "email",
-                       optout_key: str = "email_optout") -> DataFrame:
-    """Opt-in rows with ``_key`` and ``status``: no_email, opted_out or kept."""
+def suppression_audit(optin: DataFrame, optout: DataFrame, key: str = "email",
+                      optout_key: str = "email_optout") -> DataFrame:
+    """Rows and distinct keys per status, always all three statuses.
+
+    Opt-in rows are counted per key before the join, so neither a contact listed
+    very often nor the rows without an e-mail gather in one task.
+    """
+    listed = optin.groupBy(email_key(key).alias("_key")).agg(F.count("*").alias("n"))
     hits = _optout_keys(optout, optout_key).distinct().withColumn("_hit", F.lit(True))
-    marked = optin.withColumn("_key", email_key(key)).join(hits, "_key", "left")
-    status = (F.when(F.col(key).isNull(), F.lit("no_email"))
+    status = (F.when(F.col("_key").isNull(), F.lit("no_email"))
               .when(F.col("_hit"), F.lit("opted_out"))
               .otherwise(F.lit("kept")))
-    return marked.withColumn("status", status).drop("_hit")
-
-
-def suppression_audit(optin: DataFrame, optout: DataFrame, key: str = "email",
-                      optout_key: str = "email_optout") -> DataFrame:
-    """Rows and distinct keys per status, always all three statuses."""
-    stats = (
-        suppression_status(optin, optout, key, optout_key)
-        .groupBy("status")
-        .agg(F.count("*").alias("rows"),
-             F.count_distinct(F.when(F.col("status") != "no_email", F.col("_key"))).alias("keys"))
-    )
+    stats = (listed.join(hits, "_key", "left").groupBy(status.alias("status"))
+             .agg(F.sum("n").alias("rows"), F.count("_key").alias("keys")))
     names = optin.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(s) for s in STATUSES])).alias("status"))
     return names.join(stats, "status", "left").select(

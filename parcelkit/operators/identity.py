@@ -2,12 +2,15 @@
 
 E-mails and phones form a bipartite graph; an identity is a connected
 component, named by its smallest e-mail. Components are found by min-label
-propagation with DataFrame joins and grouped ``min`` (which combines map-side,
-so a placeholder number shared by a large share of e-mails is reduced before
-it is shuffled): two hops plus one pointer-jumping step (an e-mail adopts its
-label's label) per written round, which shortens long chains. Each round's labels are written to
-the shared folder, so lineage stays one round long. Rounds stop when no label
-changes; the only value brought back to the driver is that count.
+propagation with DataFrame joins and grouped ``min``: in each round a phone takes
+the smallest label of its e-mails, an e-mail the smallest of its phones, and then
+its label's own label, which shortens long chains. Rounds stop when no label
+changes; the only value brought back to the driver is whether one did.
+
+Each step is written to the shared folder. That keeps lineage short, and lets
+Spark split a placeholder number or a very large identity over many tasks: it
+divides a skewed join only if both sides are shuffled for that join, which the
+result of an aggregation by the same key isn't.
 """
 
 from __future__ import annotations
@@ -31,45 +34,37 @@ def phone_links(master: DataFrame) -> DataFrame:
 
 
 def _spread(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One hop: each phone takes its e-mails' smallest label, each e-mail its phones' smallest."""
-    by_phone = (edges.join(labels, "email")
-                .groupBy("phone").agg(F.min("label").alias("plabel")))
-    return (edges.join(by_phone, "phone")
-            .groupBy("email").agg(F.min("plabel").alias("label")))
+    """Each phone takes its e-mails' smallest label, each e-mail its phones' smallest."""
+    by_phone = store.materialize(edges.join(labels, "email").groupBy("phone").agg(F.min("label").alias("plabel")),
+                                 "identity-phones")
+    return store.materialize(edges.join(by_phone, "phone").groupBy("email").agg(F.min("plabel").alias("label")),
+                             "identity-labels")
 
 
 def _jump(labels: DataFrame) -> DataFrame:
-    """Pointer jumping: each e-mail also takes its label's label."""
-    hop = labels.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.email"), "left")
-    return hop.select(F.col("a.email").alias("email"),
-                      F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-
+    """Pointer jumping: each e-mail takes its label's label, which is never larger."""
+    own = labels.select(F.col("email").alias("label"), F.col("label").alias("next"))
+    return store.materialize(labels.join(own, "label").select("email", F.col("next").alias("label")), "identity-labels")
 
-def connected_labels(links: DataFrame, max_rounds: int = 100, hops_per_round: int = 2) -> DataFrame:
-    """(email, label): smallest e-mail reachable from each linked e-mail.
 
-    Each written round runs ``hops_per_round`` propagation hops and one
-    pointer jump, so fewer rounds (writes and convergence checks) are needed.
-    """
+def connected_labels(links: DataFrame) -> DataFrame:
+    """(email, label): smallest e-mail reachable from each linked e-mail."""
     edges = store.materialize(links.select("email", "phone"), "identity-links")
-    old = edges.select("email").distinct().withColumn("label", F.col("email"))
-    labels = old
-    for _ in range(max_rounds):
-        step = labels
-        for _ in range(hops_per_round):
-            step = _spread(edges, step)
-        nxt = store.materialize(_jump(step), "identity-labels")
-        changed = (nxt.join(labels.withColumnRenamed("label", "old"), "email")
-                   .filter(F.col("label") != F.col("old")).count())
-        labels = nxt
-        if changed == 0:
+    # a phone's smallest e-mail is the label that the first round would give it
+    by_phone = store.materialize(edges.groupBy("phone").agg(F.min("email").alias("plabel")), "identity-phones")
+    labels = store.materialize(edges.join(by_phone, "phone").groupBy("email").agg(F.min("plabel").alias("label")),
+                               "identity-labels")
+    while True:
+        nearer = _jump(_spread(edges, labels))
+        changed = nearer.join(labels.withColumnRenamed("label", "old"), "email").filter("label != old")
+        if changed.isEmpty():
             return labels
-    raise RuntimeError(f"identity labels did not converge in {max_rounds} rounds")
+        labels = nearer
 
 
 def identity_groups(master: DataFrame) -> DataFrame:
     """One row per linked e-mail: its identity and the identity's e-mail count."""
     labels = connected_labels(phone_links(master))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("emails"))
+    sizes = store.materialize(labels.groupBy("label").agg(F.count("*").alias("emails")), "identity-sizes")
     return labels.join(sizes, "label").select(
         "email", F.col("label").alias("identity"), "emails")

@@ -10,9 +10,6 @@ narrows the interval to it. Every round shrinks the interval by a factor of
 ``buckets``, so 64-bit values need at most ``ceil(64 / log2(buckets))`` rounds;
 the number of rounds actually run follows from the widest group. No task
 holds more than ``buckets`` rows of one group.
-
-``exact_median`` sorts groups of bounded size in one pass and sends only the
-groups above that bound through the radix rounds.
 """
 
 from __future__ import annotations
@@ -27,17 +24,15 @@ from parcelkit import store
 
 
 def kth_smallest(values: DataFrame, keys: Sequence[str], value: str, targets: DataFrame,
-                 buckets: int = 4096) -> DataFrame:
+                 buckets: int = 1 << 16) -> DataFrame:
     """The ``rank``-th smallest ``value`` (1-based) for each row of ``targets``.
 
-    ``values`` holds ``keys`` and an integral ``value`` column (NULLs ignored);
-    ``targets`` holds ``keys``, ``target`` (an id) and ``rank``. Returns
+    ``values`` holds ``keys`` and an integral ``value`` column (NULLs ignored). It
+    is read in every round, so it should come from a written table. ``targets`` holds ``keys``, ``target`` (an id) and ``rank``. Returns
     ``keys``, ``target`` and ``value``.
     """
     keys = list(keys)
-    data = store.materialize(
-        values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v")),
-        "order-statistics")
+    data = values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v"))
     bounds = data.groupBy(*keys).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
     state = targets.join(bounds, keys).select(
         *keys, "target", "rank", "lo", "hi", F.lit(0).cast("long").alias("below"))
@@ -69,45 +64,19 @@ def kth_smallest(values: DataFrame, keys: Sequence[str], value: str, targets: Da
 
 
 def exact_median(values: DataFrame, keys: Sequence[str], value: str, scale: float = 1.0,
-                 max_in_task: int = 1_000_000, written: bool = False) -> DataFrame:
+                 written: bool = False) -> DataFrame:
     """Median of integral ``value`` per group, divided by ``scale``.
 
     Odd counts give the middle value; even counts the mean of the two middle
     values (each divided by ``scale`` first). Returns ``keys`` and ``median``.
-
-    Groups of at most ``max_in_task`` values (a bounded list of longs) are
-    sorted inside one task in a single pass; larger groups go through
-    ``kth_smallest``, which never holds a group in one task. Pass
-    ``written=True`` when ``values`` already reads a written table.
+    Pass ``written=True`` when ``values`` already reads a written table.
     """
     keys = list(keys)
-    # the narrow (keys, value) projection is written once: the size check, the
-    # one-pass path and the radix rounds all read it instead of recomputing it
-    present = values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v"))
     if not written:
-        present = store.materialize(present, "median-values")
-    sizes = present.groupBy(*keys).agg(F.count("*").alias("n"))
-    low = F.floor((F.col("n") + 1) / 2).cast("long")
-    high = F.floor(F.col("n") / 2 + 1).cast("long")
-
-    def scaled(c):
-        return c.cast("double") / F.lit(scale)
-
-    small = (present.join(sizes.filter(F.col("n") <= max_in_task), keys, "left_semi")
-             .groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
-             .select(*keys, F.size("_s").alias("n"), "_s")
-             .select(*keys, ((scaled(F.element_at("_s", low.cast("int")))
-                              + scaled(F.element_at("_s", high.cast("int")))) / F.lit(2.0)).alias("median")))
-    large_sizes = sizes.filter(F.col("n") > max_in_task)
-    targets = large_sizes.select(*keys, F.explode(F.array(
-        F.struct(F.lit(0).alias("target"), low.alias("rank")),
-        F.struct(F.lit(1).alias("target"), high.alias("rank")))).alias("t")
-    ).select(*keys, "t.target", "t.rank")
-    large_values = present.join(large_sizes, keys, "left_semi")
-    if large_values.isEmpty():
-        return small
-    picked = kth_smallest(large_values, keys, "_v", targets)
-    large = picked.groupBy(*keys).agg(
-        ((F.min(F.when(F.col("target") == 0, scaled(F.col("value"))))
-          + F.min(F.when(F.col("target") == 1, scaled(F.col("value"))))) / F.lit(2.0)).alias("median"))
-    return small.unionByName(large)
+        values = store.materialize(values.select(*keys, value), "median-values")
+    sizes = values.groupBy(*keys).agg(F.count(value).alias("n")).filter("n > 0")
+    # one rank for an odd count, two for an even one
+    ranks = F.array_distinct(F.array(F.expr("(n + 1) div 2"), F.expr("n div 2 + 1")))
+    targets = sizes.select(*keys, F.posexplode(ranks).alias("target", "rank"))
+    middle = kth_smallest(values, keys, value, targets)
+    return middle.groupBy(*keys).agg(F.avg(F.col("value").cast("double") / F.lit(scale)).alias("median"))

@@ -101,11 +101,11 @@ def clean_phones(df: DataFrame, party: str) -> DataFrame:
     return df.withColumn(f"{party}_telephone", plausible_phone(F.col(t1), F.col(t2)))
 
 
-def master_rows(valid: DataFrame) -> DataFrame:
-    """Cleaned master columns for each valid announcement row."""
+def master_rows(valid: DataFrame, *keep: str) -> DataFrame:
+    """Cleaned master columns for each valid announcement row, and the columns ``keep``."""
     df = clean_phones(clean_phones(valid, "expediteur"), "destinataire")
     return df.select(
-        "marquetech", "numeroexpedition", "idfast", "codeenseigne",
+        *keep, "marquetech", "numeroexpedition", "idfast", "codeenseigne",
         F.concat("marquetech", "codeenseigne").alias("clientoriginetech"),
         "code_postal_expediteur", "pays_expediteur", "email_expediteur",
         "expediteur_telephone1", "expediteur_telephone2", "expediteur_telephone",

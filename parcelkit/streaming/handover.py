@@ -2,10 +2,9 @@
 
 The earliest handover per shipment is Spark streaming-aggregation state
 (``groupBy(id).agg(min)``), checkpointed with the query. Each micro-batch
-emits only the shipments whose minimum changed (``update`` mode); those rows
-are merged by ``min`` into a bucketed table. The window is applied when the
-table is read, after the all-history minimum, so a late earlier handover
-replaces the stored one and can move it out of the window.
+appends only the shipments whose minimum changed (``update`` mode), and readers
+take the minimum over all batches. The window is applied after that, so a late
+earlier handover replaces the stored one and can move it out of the window.
 """
 
 from __future__ import annotations
@@ -16,41 +15,23 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from parcelkit import DEFAULT_AS_OF
 from parcelkit.operators import shipments as sh
-from parcelkit.streaming.tables import BUCKET, BucketedTable
+from parcelkit.streaming.batches import drain, new_run, read_batches
 
 FIRST_SCHEMA = StructType([StructField("id_expedition", StringType()),
                            StructField("date_premier_pec", TimestampNTZType())])
 
 
-def first_handover_table(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(spark, root, F.col("id_expedition"), FIRST_SCHEMA, buckets)
-
-
 def stream_first_handovers(spark: SparkSession, events: DataFrame, table_root: str,
                            checkpoint: str, as_of: str = DEFAULT_AS_OF,
-                           code: str = sh.HANDOVER_CODE, buckets: int = 64) -> DataFrame:
+                           code: str = sh.HANDOVER_CODE) -> DataFrame:
     """Run a streaming DataFrame of tracking events (json, ingested_at) and
     return the first handovers that fall in the window."""
-    table = first_handover_table(spark, table_root, buckets)
-    earliest = (sh.handover_events(events, code)
-                .filter(F.col("event_time").isNotNull())
-                .groupBy("id_expedition")
-                .agg(F.min("event_time").alias("date_premier_pec")))
+    folder = new_run(spark, table_root, FIRST_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        updates = table.with_bucket(batch).persist()
-        try:
-            def rewrite(old: DataFrame, buckets: list[int]) -> DataFrame:
-                return (old.unionByName(updates.filter(F.col(BUCKET).isin(buckets)))
-                        .groupBy("id_expedition", BUCKET)
-                        .agg(F.min("date_premier_pec").alias("date_premier_pec")))
-            table.commit(batch_id, table.changed_buckets(updates), rewrite, append=updates)
-        finally:
-            updates.unpersist()
-
-    query = (earliest.writeStream.outputMode("update").foreachBatch(apply)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return table.read().filter(sh.handover_window(as_of))
+        batch.write.mode("append").parquet(folder)
+
+    drain(sh.earliest_handover(events, code), apply, checkpoint, mode="update")
+    return (read_batches(spark, table_root, FIRST_SCHEMA)
+            .groupBy("id_expedition").agg(F.min("date_premier_pec").alias("date_premier_pec"))
+            .filter(sh.handover_window(as_of)))

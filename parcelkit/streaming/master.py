@@ -1,12 +1,10 @@
 """Keeping the shipment master current as announcements land.
 
-Both entry points reduce each batch to its best row per shipment first (the
-same validity, window and tie rules as the batch build), then merge that into
-the bucketed master table: shipments already in the table are merged by
-rewriting only their buckets, new shipments are appended.
-"Best row" is a total order, so merging is associative, commutative and
-idempotent: the final master equals the batch build over all landed rows
-whatever the batch boundaries, the arrival order, or the number of restarts.
+Both entry points reduce each batch to its best row per shipment (the same
+validity, window and tie rules as the batch build) and append that. The master
+is the best row per shipment over all batches. "Best row" is a total order, so
+the master equals the batch build over all landed rows whatever the batch
+boundaries, the arrival order, or the number of restarts.
 """
 
 from __future__ import annotations
@@ -15,130 +13,94 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
 from parcelkit import DEFAULT_AS_OF, store
 from parcelkit.functions.dates import ts
 from parcelkit.operators import shipments as sh
 from parcelkit.sources.tables import read_table
-from parcelkit.streaming.tables import BUCKET, BucketedTable
+from parcelkit.streaming.batches import drain, new_run, read_batches
 
 MASTER_SCHEMA = StructType([
     StructField(c, TimestampNTZType() if c == "dateannonce" else StringType())
     for c in sh.MASTER_COLUMNS
 ])
+REJECTED_SCHEMA = StructType([StructField("json", StringType()), StructField("ingested_at", TimestampNTZType()),
+                              StructField("reject_reason", StringType()), StructField("attempt", StringType())])
+DAYS_SCHEMA = StructType([StructField("day", DateType()), StructField("attempt", StringType())])
 
 
-def master_table(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(spark, root, F.col("idfast"), MASTER_SCHEMA, buckets)
-
-
-def best_per_shipment(rows: DataFrame) -> DataFrame:
+def read_master(spark: SparkSession, root: str) -> DataFrame:
+    """The best row per shipment over all batches in ``root``."""
+    rows = read_batches(spark, root, MASTER_SCHEMA)
     return sh.latest_per_key(rows, ["idfast"], sh.newest_first_order())
 
 
-def merge_candidates(table: BucketedTable, valid: DataFrame, version: int,
-                     meta: dict | None = None) -> bool:
-    """Merge valid, windowed announcement rows (parsed) into ``table`` as ``version``."""
-    candidates = best_per_shipment(sh.master_rows(valid))
-    candidates = table.with_bucket(candidates.select(*sh.MASTER_COLUMNS)).persist()
-    try:
-        changed = table.changed_buckets(candidates)
+def stream_announcements_to_master(spark: SparkSession, landed: DataFrame, table_root: str,
+                                   checkpoint: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run a streaming DataFrame of landed announcements (json, ingested_at) into the master.
 
-        def rewrite(old: DataFrame, buckets: list[int]) -> DataFrame:
-            return best_per_shipment(old.unionByName(candidates.filter(F.col(BUCKET).isin(buckets))))
+    Processes what is available, then returns the master. A restarted query
+    goes on from ``checkpoint``; a query with a new one adds to what is there.
+    """
+    folder = new_run(spark, table_root, MASTER_SCHEMA)
 
-        return table.commit(version, changed, rewrite, meta, append=candidates)
-    finally:
-        candidates.unpersist()
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sh.shipment_master(batch, as_of).write.mode("append").parquet(folder)
 
+    drain(landed, apply, checkpoint)
+    return read_master(spark, table_root)
 
-def merge_announcements(table: BucketedTable, landed: DataFrame, version: int,
-                        as_of: str = DEFAULT_AS_OF, meta: dict | None = None) -> bool:
-    """Merge the landed rows ``landed`` (json, ingested_at) into ``table`` as ``version``."""
-    return merge_candidates(table, sh.valid_announcements(landed, as_of), version, meta)
 
+def upsert_master_by_day(spark: SparkSession, announcements: DataFrame, root: str,
+                         as_of: str = DEFAULT_AS_OF, until: str | None = None) -> DataFrame:
+    """Merge landed announcements into the master, each landing day as a batch of its own.
 
-def stream_announcements_to_master(spark: SparkSession, landed: DataFrame, table_root: str,
-                                   checkpoint: str, as_of: str = DEFAULT_AS_OF,
-                                   buckets: int = 64) -> DataFrame:
-    """Run a streaming DataFrame of landed announcements into the master table.
-
-    ``landed`` is a streaming source with ``json`` and ``ingested_at``.
-    Progress is checkpointed at ``checkpoint``; each micro-batch becomes one
-    table version, so a restarted query neither loses nor repeats a batch.
-    Processes what is available, then returns the master table.
+    All days not merged yet, up to the day ``until``, are reduced and written in
+    one job, a folder per day. Their invalid rows go, with the reason, to a
+    quarantine. The days are recorded last: after a stop in between, the next
+    call takes them again, which changes neither master nor quarantine. Rows
+    without a landing time form a day of their own.
     """
-    table = master_table(spark, table_root, buckets)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_announcements(table, batch, batch_id, as_of)
-
-    query = (landed.writeStream.foreachBatch(apply)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return table.read()
-
-
-def upsert_master_by_day(spark: SparkSession, announcements: DataFrame, table_root: str,
-                         quarantine_root: str, as_of: str = DEFAULT_AS_OF,
-                         days_per_commit: int = 366, max_commits: int | None = None,
-                         buckets: int = 64) -> DataFrame:
-    """Merge landed announcements into the master one landing day at a time.
-
-    Days are taken in order. Consecutive pending days are merged in one Spark
-    job of up to ``days_per_commit`` days (the merge is associative, so this
-    equals applying them one after the other) and recorded as processed in
-    the same commit. Invalid rows of those days are written, with their
-    reason, to a quarantine folder named in the commit. A later call resumes
-    after the last committed day; ``max_commits`` stops early (as a stop would).
-    """
-    table = master_table(spark, table_root, buckets)
-    landed = announcements.select("json", "ingested_at", F.to_date("ingested_at").alias("_day"))
-    days = sorted(r[0].isoformat() for r in landed.select("_day").distinct().collect()
-                  if r[0] is not None)
-    done = set(table.manifest()["meta"].get("days", []))
-    pending = [d for d in days if d not in done]
-    commits = 0
-    for start in range(0, len(pending), days_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chunk = pending[start:start + days_per_commit]
-        # the range on the raw column reaches the Parquet scan (row-group
-        # skipping on landing-time-ordered files); the day list keeps it exact
-        in_range = ((F.col("ingested_at") >= ts(f"{chunk[0]} 00:00:00"))
-                    & (F.col("ingested_at") < F.timestamp_add("DAY", F.lit(1), ts(f"{chunk[-1]} 00:00:00"))))
-        batch = landed.filter(in_range & F.col("_day").isin([F.lit(d).cast("date") for d in chunk])).drop("_day")
-        latest = table.latest_version()
-        version = 0 if latest is None else latest + 1
-        # parse the batch once; both the quarantine and the merge read it
+    root = root.rstrip("/")
+    folder, rejects, record = (new_run(spark, f"{root}/{name}", schema) for name, schema in
+                               (("rows", MASTER_SCHEMA), ("rejected", REJECTED_SCHEMA), ("days", DAYS_SCHEMA)))
+    landed = announcements.select("json", "ingested_at")
+    day = F.to_date("ingested_at")
+    if until is not None:
+        landed = landed.filter(F.col("ingested_at").isNull() | (day <= F.lit(until).cast("date")))
+    done = read_batches(spark, f"{root}/days", DAYS_SCHEMA).select(F.col("day").alias("done"))
+    pending = store.materialize(landed.select(day.alias("day")).distinct()
+                                .join(done, F.col("day").eqNullSafe(F.col("done")), "left_anti"), "pending-days")
+    first, last, undated, days = pending.agg(F.min("day"), F.max("day"), F.count_if(F.col("day").isNull()), F.count("*")).first()
+    if days:
+        # the range on the raw column lets the Parquet scan skip row groups of earlier days
+        wanted = F.col("ingested_at").isNull() if undated else F.lit(False)
+        if first is not None:
+            wanted |= (F.col("ingested_at") >= ts(f"{first} 00:00:00")) & (F.col("ingested_at") < F.timestamp_add("DAY", F.lit(1), ts(f"{last} 00:00:00")))
+        batch = landed.filter(wanted).join(pending, day.eqNullSafe(F.col("day")), "left_semi")
         parsed = sh.parse_announcements(batch, keep=("json", "ingested_at"))
         parsed = parsed.withColumn("reject_reason", sh.reject_reason()).persist()
+        attempt = F.lit(uuid.uuid4().hex).alias("attempt")
         try:
-            rejected = f"{quarantine_root.rstrip('/')}/{version:012d}-{uuid.uuid4().hex}"
-            (parsed.filter(F.col("reject_reason").isNotNull())
-             .select("json", "ingested_at", "reject_reason").write.parquet(rejected))
-            quarantine = dict(table.manifest()["meta"].get("quarantine", {}))
-            quarantine[str(version)] = rejected
+            (parsed.filter(F.col("reject_reason").isNotNull()).select("json", "ingested_at", "reject_reason", attempt)
+             .write.mode("append").parquet(rejects))
             valid = parsed.filter(F.col("reject_reason").isNull() & sh.in_announcement_window(as_of))
-            merge_candidates(table, valid, version,
-                             meta={"days": sorted(done.union(chunk)), "quarantine": quarantine})
+            rows = sh.master_rows(valid.withColumn("landed_day", day), "landed_day")
+            best = sh.latest_per_key(rows, ["landed_day", "idfast"], sh.newest_first_order())
+            # rebalancing keeps a day in few files, and splits a day that is too large for one
+            best.hint("rebalance", F.col("landed_day")).write.partitionBy("landed_day").parquet(f"{folder}/days")
         finally:
             parsed.unpersist()
-        done.update(chunk)
-        commits += 1
-    return table.read()
+        pending.select("day", attempt).write.mode("append").parquet(record)
+    return read_master(spark, f"{root}/rows")
 
 
-def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
-    """All quarantined rows recorded by committed versions of the master table."""
-    table = master_table(spark, table_root)
-    paths = list(table.manifest()["meta"].get("quarantine", {}).values())
-    if not paths:
-        return spark.createDataFrame([], "json string, ingested_at timestamp_ntz, reject_reason string")
-    return spark.read.parquet(*paths)
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """All invalid rows of the days merged into the master at ``root``, with their reasons."""
+    days = read_batches(spark, f"{root}/days", DAYS_SCHEMA)
+    return (read_batches(spark, f"{root}/rejected", REJECTED_SCHEMA)
+            .join(days, "attempt", "left_semi").drop("attempt"))
 
 
 def shipment_master_incremental_upsert(spark: SparkSession, data_dir: str,
@@ -146,10 +108,4 @@ def shipment_master_incremental_upsert(spark: SparkSession, data_dir: str,
                                        table_root: str | None = None) -> DataFrame:
     """Catch the master table up with every landed day of the announcements table."""
     root = table_root or store.new_folder(spark, "shipment_master_incremental")
-    return upsert_master_by_day(spark, read_table(spark, data_dir, "announcements"), root,
-                                f"{root}/_quarantine", as_of)
-
-
-__all__ = ["BUCKET", "MASTER_SCHEMA", "master_table", "merge_announcements", "merge_candidates",
-           "stream_announcements_to_master", "upsert_master_by_day", "read_quarantine",
-           "shipment_master_incremental_upsert"]
+    return upsert_master_by_day(spark, read_table(spark, data_dir, "announcements"), root, as_of)

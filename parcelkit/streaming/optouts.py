@@ -1,53 +1,37 @@
 """Opt-outs applied to the published opt-in list as they arrive.
 
-The published list is a bucketed table keyed by the normalised e-mail. It
-starts as the opt-in list without NULL e-mails; each micro-batch of opt-outs
-rewrites only the buckets holding a listed contact it matches and leaves every
-other bucket untouched. Removal is idempotent and order-free, so the list
-after the stream is drained equals the null-safe cleaning against the whole
-opt-out list, and a restart from the checkpoint gives the same list.
+Each micro-batch appends its distinct opt-out keys. Once the stream is drained,
+the list is written anew without the contacts of any batch, so it equals the
+null-safe cleaning against the whole opt-out list, whatever the order of arrival
+and after any restart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from parcelkit import store
 from parcelkit.functions.keys import email_key
-from parcelkit.streaming.tables import BUCKET, BucketedTable
+from parcelkit.operators.consent import suppress_optouts
+from parcelkit.streaming.batches import drain, new_run, read_batches
 
-
-def published_list(spark: SparkSession, root: str, optin: DataFrame, key: str = "email",
-                   buckets: int = 64) -> BucketedTable:
-    """The published-list table; version 0 (the opt-in list) is written if missing."""
-    table = BucketedTable(spark, root, email_key(key), optin.schema, buckets)
-    if table.latest_version() is None:
-        rows = table.with_bucket(optin.filter(F.col(key).isNotNull()))
-        table.commit(0, [], lambda old, touched: old, append=rows)
-    return table
+KEY_SCHEMA = StructType([StructField("optout", StringType())])
 
 
 def stream_optout_suppression(spark: SparkSession, optin: DataFrame, optouts: DataFrame,
                               table_root: str, checkpoint: str, key: str = "email",
-                              optout_key: str = "email_optout", buckets: int = 64) -> DataFrame:
-    """Run a streaming DataFrame of opt-outs against the published list; return the list."""
-    table = published_list(spark, table_root, optin, key, buckets)
+                              optout_key: str = "email_optout") -> DataFrame:
+    """Run a streaming DataFrame of opt-outs, write the list without them and return it.
+
+    ``table_root`` keeps the opt-outs seen so far.
+    """
+    folder = new_run(spark, table_root, KEY_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        keys = (batch.select(email_key(optout_key).alias("_key")).filter(F.col("_key").isNotNull())
-                .distinct())
-        keys = table.with_bucket(keys, F.col("_key")).persist()
-        try:
-            def rewrite(old: DataFrame, buckets: list[int]) -> DataFrame:
-                return (old.withColumn("_key", email_key(key))
-                        .join(keys, ["_key", BUCKET], "left_anti").drop("_key"))
-            table.commit(batch_id + 1, table.changed_buckets(keys, F.col("_key")), rewrite)
-        finally:
-            keys.unpersist()
-
-    query = (optouts.writeStream.foreachBatch(apply)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return table.read()
+        keys = batch.select(email_key(optout_key).alias("optout")).distinct()
+        keys.write.mode("append").parquet(folder)
+
+    drain(optouts, apply, checkpoint)
+    seen = read_batches(spark, table_root, KEY_SCHEMA)
+    return store.materialize(suppress_optouts(optin, seen, key, "optout", null_aware=False), "published-optin")

@@ -8,8 +8,7 @@ from parcelkit.operators import consent as co
 from parcelkit.operators import shipments as sh
 from parcelkit.sources.tables import read_table
 from parcelkit.streaming.handover import stream_first_handovers
-from parcelkit.streaming.master import (master_table, merge_announcements, read_quarantine,
-                                        stream_announcements_to_master, upsert_master_by_day)
+from parcelkit.streaming.master import read_quarantine, stream_announcements_to_master, upsert_master_by_day
 from parcelkit.streaming.optouts import stream_optout_suppression
 
 AS_OF = "2024-10-31 00:00:00"
@@ -26,12 +25,24 @@ def land_by_year(df, folder, years):
         df.filter(F.year("ingested_at") == y).repartition(1).write.mode("append").parquet(folder)
 
 
-def test_replaying_a_committed_version_changes_nothing(spark, sf0001, scratch_dir):
+def test_a_new_checkpoint_adds_to_an_existing_master(spark, sf0001, scratch_dir):
     raw = read_table(spark, sf0001, "announcements")
-    table = master_table(spark, f"{scratch_dir}/master", buckets=4)
-    assert merge_announcements(table, raw, 0, AS_OF)
-    assert not merge_announcements(table, raw.limit(3), 0, AS_OF)
-    assert rows(table.read()) == rows(sh.shipment_master(raw, AS_OF))
+    for half in range(2):
+        raw.filter(F.abs(F.hash("json")) % 2 == half).write.parquet(f"{scratch_dir}/landing{half}")
+        source = spark.readStream.schema(raw.schema).parquet(f"{scratch_dir}/landing{half}")
+        got = stream_announcements_to_master(spark, source, f"{scratch_dir}/master", f"{scratch_dir}/ckpt{half}", AS_OF)
+    expected = rows(sh.shipment_master(raw, AS_OF))
+    assert rows(got) == expected
+    # the same batches once more
+    again = stream_announcements_to_master(spark, source, f"{scratch_dir}/master", f"{scratch_dir}/ckpt2", AS_OF)
+    assert rows(again) == expected
+
+
+def test_a_stream_without_rows_gives_an_empty_master(spark, sf0001, scratch_dir):
+    raw = read_table(spark, sf0001, "announcements")
+    raw.limit(0).write.parquet(f"{scratch_dir}/landing")
+    source = spark.readStream.schema(raw.schema).parquet(f"{scratch_dir}/landing")
+    assert stream_announcements_to_master(spark, source, f"{scratch_dir}/master", f"{scratch_dir}/ckpt", AS_OF).isEmpty()
 
 
 def test_master_stream_equals_batch_and_survives_restart(spark, sf0001, scratch_dir):
@@ -39,30 +50,30 @@ def test_master_stream_equals_batch_and_survives_restart(spark, sf0001, scratch_
     landing, ckpt, root = (f"{scratch_dir}/{n}" for n in ("landing", "ckpt", "master"))
     land_by_year(raw, landing, [2019, 2020, 2021])
     source = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    first = stream_announcements_to_master(spark, source, root, ckpt, AS_OF, buckets=4)
+    first = stream_announcements_to_master(spark, source, root, ckpt, AS_OF)
     assert rows(first) == rows(sh.shipment_master(raw.filter(F.year("ingested_at") <= 2021), AS_OF))
     # later landings, including late documents, picked up by a restarted query
     land_by_year(raw, landing, [2022, 2023, 2024, 2025])
     source = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 2).parquet(landing)
-    final = stream_announcements_to_master(spark, source, root, ckpt, AS_OF, buckets=4)
+    final = stream_announcements_to_master(spark, source, root, ckpt, AS_OF)
     assert rows(final) == rows(sh.shipment_master(raw, AS_OF))
 
 
 def test_day_upsert_resumes_after_a_stop(spark, sf0001, scratch_dir):
     raw = read_table(spark, sf0001, "announcements")
+    undated = raw.limit(5).withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
+    raw = raw.union(undated)
     root = f"{scratch_dir}/master"
-    partial = upsert_master_by_day(spark, raw, root, f"{scratch_dir}/q", AS_OF, days_per_commit=50,
-                                   max_commits=1, buckets=4)
-    assert 0 < partial.count() < sh.shipment_master(raw, AS_OF).count()
-    final = upsert_master_by_day(spark, raw, root, f"{scratch_dir}/q", AS_OF, days_per_commit=50,
-                                 buckets=4)
-    assert rows(final) == rows(sh.shipment_master(raw, AS_OF))
-    again = upsert_master_by_day(spark, raw, root, f"{scratch_dir}/q", AS_OF, days_per_commit=50,
-                                 buckets=4)
-    assert rows(again) == rows(final)
+    partial = upsert_master_by_day(spark, raw, root, AS_OF, until="2022-06-30")
+    landed = raw.filter("ingested_at is null or ingested_at < timestamp_ntz'2022-07-01 00:00:00'")
+    assert rows(partial) == rows(sh.shipment_master(landed, AS_OF))
+    for _ in range(2):
+        assert rows(upsert_master_by_day(spark, raw, root, AS_OF)) == rows(sh.shipment_master(raw, AS_OF))
+    # a stop before the days were recorded leaves rows of an attempt that doesn't count
     rejected = read_quarantine(spark, root)
+    rejected.withColumn("attempt", F.lit("stopped")).write.parquet(f"{root}/rejected/run=stopped")
     expected = sh.validate_announcements(raw).filter(F.col("reject_reason").isNotNull())
-    assert rows(rejected.select("json", "ingested_at", "reject_reason")) == rows(expected)
+    assert rows(read_quarantine(spark, root)) == rows(expected)
 
 
 def test_first_handover_stream_lets_late_earlier_events_win(spark, sf0001, scratch_dir):
@@ -70,7 +81,7 @@ def test_first_handover_stream_lets_late_earlier_events_win(spark, sf0001, scrat
     landing, ckpt, root = (f"{scratch_dir}/{n}" for n in ("landing", "ckpt", "first"))
     land_by_year(events, landing, range(2015, 2027))
     source = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    got = stream_first_handovers(spark, source, root, ckpt, AS_OF, buckets=4)
+    got = stream_first_handovers(spark, source, root, ckpt, AS_OF)
     assert rows(got) == rows(sh.first_handover(events, AS_OF))
 
 
@@ -82,33 +93,6 @@ def test_optout_stream_equals_null_safe_cleaning(spark, sf0001, scratch_dir):
         optout.filter(F.abs(F.hash("email_optout", "optout_date", "channel")) % 3 == i) \
             .repartition(1).write.mode("append").parquet(landing)
     source = spark.readStream.schema(optout.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    got = stream_optout_suppression(spark, optin, source, f"{scratch_dir}/list", f"{scratch_dir}/ckpt",
-                                    buckets=4)
+    got = stream_optout_suppression(spark, optin, source, f"{scratch_dir}/list", f"{scratch_dir}/ckpt")
     assert rows(got) == rows(co.suppress_optouts(optin, optout, null_aware=False))
     assert os.path.isdir(f"{scratch_dir}/ckpt/commits")
-
-
-def test_new_keys_are_appended_and_buckets_compacted(spark, scratch_dir):
-    from pyspark.sql.types import LongType, StructField, StructType
-    from parcelkit.streaming.tables import BUCKET, BucketedTable
-    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
-    table = BucketedTable(spark, f"{scratch_dir}/t", F.col("k"), schema, buckets=2)
-
-    def upsert(version, rows):
-        batch = table.with_bucket(spark.createDataFrame(rows, schema))
-
-        def rewrite(old, buckets):
-            merged = old.unionByName(batch.filter(F.col(BUCKET).isin(buckets)))
-            return merged.groupBy("k", BUCKET).agg(F.max("v").alias("v"))
-        return table.commit(version, table.changed_buckets(batch), rewrite, append=batch, compact_after=3)
-
-    expected = {}
-    for version in range(8):
-        rows = [(version * 10 + i, version) for i in range(4)] + [(1, version)]
-        upsert(version, rows)
-        for k, v in rows:
-            expected[k] = max(v, expected.get(k, v))
-        folders = table.manifest()["buckets"]
-        assert all(len(paths) <= 3 for paths in folders.values())
-    assert {r.k: r.v for r in table.read().collect()} == expected
-    assert table.read().count() == len(expected)
