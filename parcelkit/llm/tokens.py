@@ -138,7 +138,6 @@ class Encoder:
         for texts in slices(column, _SLICE):
             if len(self.known) > REMEMBERED:
                 self.forget()
-            pa.default_memory_pool().release_unused()
             if self.drops_space and not self.with_starts:
                 yield texts, self._by_words(texts)
             elif self.keeps_space:

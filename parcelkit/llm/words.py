@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -40,6 +40,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield texts.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
