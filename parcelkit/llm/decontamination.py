@@ -4,12 +4,14 @@ For each benchmark item, a window of about its size slides over every document
 word by word. The 64-bit fingerprint of a window has a bit set where most of its
 words' hashes have. Fingerprints are compared through blocks of their bits: of
 ``radius + 1`` blocks at least one is equal whenever no more than ``radius`` bits
-differ, so looking up each block finds all fingerprints within the radius. What
-is found counts if its word shingles are similar enough to the item's.
+differ, so looking up each block finds all fingerprints within the radius. Around
+what is found, the run of words whose shingles are most similar to the item's is
+taken, whatever was inserted or deleted, and counts if it is similar enough.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -26,6 +28,7 @@ SIZES = (5, 7, 10, 14, 20, 28, 40, 57, 80, 113)  # windows hold fewer than 128 w
 MARKS = "#*$%&|<>!?.,;:()[]\"'"
 _LOW = np.uint64(0x0101010101010101)
 _RUN = 1 << 15
+_CELLS = 1 << 20
 
 
 class Windows(NamedTuple):
@@ -37,9 +40,17 @@ class Windows(NamedTuple):
     offsets: np.ndarray
 
 
+class Shingles(NamedTuple):
+    """An item's distinct shingles in order, how often each occurs, and how many there are in all."""
+
+    each: np.ndarray
+    times: np.ndarray
+    total: int
+
+
 class Items(NamedTuple):
     ids: list
-    hashes: list[np.ndarray]
+    shingles: list[Shingles]
     windows: list[Windows]
 
 
@@ -72,25 +83,53 @@ def _shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed
 
 
-def shingle_similarity(a: np.ndarray, b: np.ndarray, width: int = 5) -> float:
-    """Weighted Jaccard similarity of two word sequences: shingles weigh as often as they occur."""
-    each, where = np.unique(np.concatenate([x := _shingles(a, width), _shingles(b, width)]), return_inverse=True)
-    if not len(each):
-        return 0.0
-    of_a, of_b = (np.bincount(w, minlength=len(each)) for w in (where[: len(x)], where[len(x) :]))
-    return float(np.minimum(of_a, of_b).sum() / np.maximum(of_a, of_b).sum())
+def best_run(wanted: Shingles, found: np.ndarray, starts: int, least: float) -> tuple[float, int, int]:
+    """(similarity, first, length) of the run of shingles most similar to an item.
 
-
-def index_items(ids: list, texts: list[str], width: int) -> Items:
+    It begins with a shingle of the item, one of the first ``starts``. Similarity is weighted Jaccard: shingles weigh as often as they occur. It is 0
+    if no run reaches ``least``.
+    """
+    best = 0.0, 0, 0
+    place = np.minimum(np.searchsorted(wanted.each, found), len(wanted.each) - 1)
+    hit = np.flatnonzero(wanted.each[place] == found)
+    if len(hit) < least * wanted.total:
+        return best
+    # a shingle counts in a run unless the run already holds it as often as the item does
+    hit = hit[np.argsort(place[hit], kind="stable")]
+    of = place[hit]
+    back = np.arange(len(hit)) - wanted.times[of]
+    full = (back >= 0) & (of[back] == of)
+    longest = int(wanted.total / least + 1e-9)
+    after = np.full(len(found) + longest, len(found))  # runs that begin after this place count the shingle
+    after[hit] = np.where(full, hit[back], -1)
+    runs = np.lib.stride_tricks.sliding_window_view(after, longest)
+    lengths = np.arange(1, longest + 1)
+    begin = np.sort(hit[hit < starts])
+    at_once = max(1, _CELLS // longest)
+    for k in range(0, len(begin), at_once):
+        first = begin[k : k + at_once]
+        common = np.cumsum(runs[first] < first[:, None], axis=1)
+        alike = common / (wanted.total + lengths - common)
+        row, column = divmod(int(alike.argmax()), longest)
+        if alike[row, column] >= least and alike[row, column] > best[0]:
+            best = float(alike[row, column]), int(first[row]), column + 1
+    return best
+
+
+def index_items(ids: list, texts: list[str], width: int, least: float) -> Items:
+    """Windows are no longer than the shortest run of words that is similar enough to their item."""
     words = split_words(pa.array(texts, pa.string()))
     every = np.split(_plain_hashes(words)[words.codes], np.cumsum(words.counts)[:-1])
-    by_size = defaultdict(list)
+    by_size, shingles = defaultdict(list), []
     for k, hashes in enumerate(every):
-        if len(hashes) >= width:
-            size = max(s for s in SIZES if s <= max(len(hashes), SIZES[0]))
+        each, times = np.unique(_shingles(hashes, width), return_counts=True)
+        shingles.append(Shingles(each, times, total := int(times.sum())))
+        if total:
+            shortest = width - 1 + math.ceil(least * total - 1e-9)
+            size = max((s for s in SIZES if s <= shortest), default=shortest)
             for offset in {0, len(hashes) - size}:
                 by_size[size].append((fingerprints(hashes[offset : offset + size], size)[0], k, offset))
-    return Items(ids, every, [Windows(size, np.array([x[0] for x in rows], np.uint64), *np.array([x[1:] for x in rows]).T) for size, rows in sorted(by_size.items())])
+    return Items(ids, shingles, [Windows(size, np.array([x[0] for x in rows], np.uint64), *np.array([x[1:] for x in rows]).T) for size, rows in sorted(by_size.items())])
 
 
 def _near(found: np.ndarray, known: Windows, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,20 +159,33 @@ def _matches(texts: pa.Array, items: Items, radius: int, least: float, width: in
     words = split_words(texts)
     hashes, owners = _plain_hashes(words)[words.codes], words.owners()
     ends = np.cumsum(words.counts)
+    begins = ends - words.counts
+    shingles = _shingles(hashes, width)
     best: dict[tuple[int, int], tuple[float, int, int]] = {}
     for known in items.windows:
         for start in range(0, len(hashes) - known.size + 1, _RUN):  # short runs stay in the processor's cache
             position, entry = _near(fingerprints(hashes[start : start + _RUN + known.size - 1], known.size), known, radius)
             position += start
             whole = owners[position] == owners[position + known.size - 1]
-            for p, e in zip(position[whole].tolist(), entry[whole].tolist()):
-                text, item = int(owners[p]), int(known.items[e])
-                wanted = items.hashes[item]
-                first = max(p - int(known.offsets[e]), int(ends[text] - words.counts[text]))
-                last = min(p - int(known.offsets[e]) + len(wanted), int(ends[text]))
-                so_far = best.get((text, item), (0.0, 0, 0))
-                if so_far[0] < 1 and (alike := shingle_similarity(wanted, hashes[first:last], width)) >= max(least, so_far[0] + 1e-12):
-                    best[text, item] = alike, first - int(ends[text] - words.counts[text]), last - first
+            position, entry = position[whole], entry[whole]
+            item, text, expected = known.items[entry], owners[position], position - known.offsets[entry]
+            order = np.lexsort((expected, text, item))
+            item, text, expected = item[order], text[order], expected[order]
+            # the passage may begin earlier or later by as many words as it can be longer than the item
+            slack = np.array([int(items.shingles[k].total * (1 / least - 1) + 1e-9) for k in item.tolist()], np.int64)
+            new = np.ones(len(item), bool)
+            new[1:] = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (expected[1:] - expected[:-1] > 2 * slack[1:] + 1)
+            edges = np.flatnonzero(np.append(new, True))
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                t, wanted = int(text[a]), items.shingles[item[a]]
+                so_far = best.get((t, int(item[a])), (0.0, 0, 0))
+                if so_far[0] == 1:
+                    continue
+                low, high = max(int(expected[a] - slack[a]), int(begins[t])), int(expected[b - 1] + slack[a]) + 1
+                stop = min(high + int(wanted.total / least + 1e-9), int(ends[t]) - width + 1)
+                alike, first, many = best_run(wanted, shingles[low:stop], high - low, least)
+                if alike > so_far[0]:
+                    best[t, int(item[a])] = alike, low + first - int(begins[t]), many + width - 1
     for (text, item), (alike, first, many) in sorted(best.items()):
         yield text, item, first, many, alike
 
@@ -162,7 +214,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, radius: int =
     found, ids, texts = [], [], []
 
     def send() -> None:
-        found.append(search(docs.sparkSession.sparkContext.broadcast(index_items(ids, texts, width))))
+        found.append(search(docs.sparkSession.sparkContext.broadcast(index_items(ids, texts, width, least))))
 
     for row in benchmark.select(F.col("item_id").cast("bigint"), "text").filter(F.col("text").isNotNull()).toLocalIterator():
         ids.append(row["item_id"])

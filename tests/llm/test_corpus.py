@@ -67,6 +67,33 @@ def test_benchmark_passages(spark, odd):
     assert decontamination.remove_contaminated(odd, benchmark.limit(0)).count() == odd.count()
 
 
+def test_benchmark_passages_with_a_word_more_or_less(spark):
+    draw = random.Random(5)
+    items = [made_up(draw, n) for n in (28, 40, 59) for _ in range(4)]
+    rows, wanted = [], {}
+    for k, item in enumerate(items):
+        # near an end, so that most shingles stay
+        for at in (2, len(item) - 2):
+            for edited in (item[:at] + ["inserted"] + item[at:], item[:at] + item[at + 1 :]):
+                for around in (0, 30):
+                    wanted[len(rows)] = [k]
+                    rows.append((len(rows), " ".join(made_up(draw, around) + edited + made_up(draw, around))))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id int, text string")
+    found = decontamination.find_benchmark_passages(spark.createDataFrame(rows, DOCUMENTS), benchmark).collect()
+    assert {r["doc_id"]: [p["item_id"] for p in r["passages"]] for r in found} == wanted
+
+
+def test_best_run_equals_all_runs():
+    draw = random.Random(8)
+    for _ in range(60):
+        item, found = ([draw.randrange(6) for _ in range(n)] for n in (8, 25))
+        each, times = np.unique(np.array(item, np.uint64), return_counts=True)
+        alike = lambda run: (both := (Counter(item) & Counter(run)).total()) / (len(item) + len(run) - both)
+        best = max(alike(found[a:b]) for a in range(10) if found[a] in item for b in range(a + 1, 26))
+        got, first, many = decontamination.best_run(decontamination.Shingles(each, times, 8), np.array(found, np.uint64), 10, 0.5)
+        assert got == pytest.approx(best if best >= 0.5 else 0) and (not got or alike(found[first : first + many]) == pytest.approx(got))
+
+
 @pytest.mark.parametrize("size", [5, 28, 113])
 def test_fingerprints_are_majorities(size):
     hashes = near_duplicates.scramble(np.arange(1, 200, dtype=np.uint64))
