@@ -1,10 +1,10 @@
 """Groups of near-duplicate documents, found by ProbMinHash.
 
 Documents are compared by their sets of five-word shingles. Each shingle sends out
-random arrivals, sooner the more it weighs, and each arrival lands in one of a
-signature's registers; a register keeps the shingle that came first. Two documents
-agree in a register with the probability of their (weighted) similarity, and a
-document needs only as many arrivals as fill its registers. Documents whose
+random arrivals, and each arrival lands in one of a signature's registers; a register
+keeps the shingle that came first. All shingles of a document weigh the same, however
+often they occur, so two documents agree in a register with the probability of their
+Jaccard similarity. A document needs only as many arrivals as fill its registers. Documents whose
 registers agree in a whole band are candidates, unless their sizes or two bits of
 each register rule them out, and exact Jaccard similarity of the shingle sets decides.
 
@@ -31,8 +31,8 @@ FINE = 1024
 _DRAWS = 1 << 18
 
 
-def shingles(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, shingle hash, occurrences) of each text's distinct shingles.
+def shingles(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, shingle hash) of each text's distinct shingles.
 
     A text with fewer words than ``width`` has one shingle: all of them.
     """
@@ -51,7 +51,7 @@ def shingles(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarra
     owners, mixed = owners[order], mixed[order]
     start = np.flatnonzero(np.concatenate([[True], (owners[1:] != owners[:-1]) | (mixed[1:] != mixed[:-1])]))[: len(owners)]
     assert n == 0 or len(start)
-    return owners[start], mixed[start], np.diff(np.append(start, len(owners)))
+    return owners[start], mixed[start]
 
 
 def signatures(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, n: int, registers: int) -> np.ndarray:
@@ -91,8 +91,8 @@ def _fine_bits(column: pa.Array) -> pa.Array:
     """Two bits of each of ``FINE`` registers."""
     found = [np.zeros((0, FINE // 32), np.int64)]
     for texts in slices(column, 1 << 20):
-        owner, shingle, times = shingles(texts)
-        found.append(_two_bits(signatures(owner, shingle, 1 + np.log(times), len(texts), FINE)))
+        owner, shingle = shingles(texts)
+        found.append(_two_bits(signatures(owner, shingle, np.ones(len(shingle)), len(texts), FINE)))
     return _lists(found)
 
 
@@ -102,8 +102,8 @@ def _sketches(column: pa.Array) -> pa.Array:
     for texts in slices(column):
         each = texts.dictionary_encode()  # equal texts are worked out once
         n, of = len(each.dictionary), each.indices.to_numpy(zero_copy_only=False)
-        owner, shingle, times = shingles(each.dictionary)
-        table = signatures(owner, shingle, 1 + np.log(times), n, BANDS * ROWS)
+        owner, shingle = shingles(each.dictionary)
+        table = signatures(owner, shingle, np.ones(len(shingle)), n, BANDS * ROWS)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
         for j in range(ROWS):
             keys = scramble(keys + table.reshape(n, BANDS, ROWS)[:, :, j])
@@ -131,7 +131,7 @@ def _bits_agree(a: str, b: str, field: str, least: float, registers: int) -> Col
 def _sets(column: pa.Array) -> pa.Array:
     sizes, found = [0], []
     for texts in slices(column):
-        owner, shingle, _ = shingles(texts)
+        owner, shingle = shingles(texts)
         sizes += np.bincount(owner, minlength=len(texts)).tolist()
         found.append((shingle >> np.uint64(32)).astype(np.uint32).view(np.int32))
     return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, np.int32)]), pa.int32()))

@@ -37,6 +37,16 @@ def test_classes_equal_all_pairs(spark):
     assert sorted(r["doc_id"] for r in near_duplicates.drop_near_duplicates(docs).collect()) == sorted(set(label))
 
 
+def test_repeated_passages_do_not_hide_duplicates(spark):
+    draw = random.Random(7)
+    texts = []
+    for _ in range(20):
+        shared, passage = made_up(draw, 304), made_up(draw, 60)
+        texts += [" ".join(shared), " ".join(shared + passage * 10)]  # 304 words make 300 shingles, the passage 64 more
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {k: k - k % 2 for k in range(40)}
+
+
 def test_duplicates_of_odd_rows(odd):
     kept = near_duplicates.drop_near_duplicates(odd)
     assert kept.columns == odd.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4, 5, 6]
