@@ -9,30 +9,28 @@ prediction is
     (c - d t + (s + d T) * parent's prediction) / (s + C)
 
 How customers sit is drawn by Gibbs sampling, and the predictive terms are averaged
-over the draws. Contexts are hashed into a fixed number of restaurants, so their
-totals have a fixed size. All that grows with the corpus, the counts of words and
-of words in context, is dealt out by word; blocks of documents send their counts
-there and get the terms for their own words back.
+over the draws. Every context word has a restaurant of its own. Counts and totals
+are tables keyed by 64-bit word hashes, which Spark sums and joins; a sweep seats
+everyone by the totals of the sweep before. A lone customer always has one table, so
+only words seen repeatedly in a context are seated anew. Chance comes from hashes
+of word, context and sweep, so results don't depend on how the data is dealt out.
 """
 
 from __future__ import annotations
 
-import pickle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit import store
 from parcelkit.llm.words import hash_words, listed, scramble, slices, split_words
 
-CONTEXTS = 1 << 16
-BLOCK_BYTES = 8 << 20
-_SCHEMA = "block bigint, shard int, data binary"
+END = np.uint64(0)  # stands before and after every text
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Settings(NamedTuple):
@@ -44,42 +42,41 @@ class Settings(NamedTuple):
     dropped: int = 1  # first sweeps, not averaged
 
 
-class Block(NamedTuple):
-    """Tokens of some documents; vocabulary and pairs lie in order of their shards."""
+def word_pairs(texts: pa.Array, by_text: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, word hash, context hash, occurrences) of lower-case (A-Z) words and an end for each text.
 
-    counts: np.ndarray  # tokens of each text, with its end
-    words: np.ndarray  # hashes of the vocabulary
-    shards: np.ndarray
-    word_of: np.ndarray  # of each pair of a word and its context
-    context_of: np.ndarray
-    pairs: np.ndarray  # of each token
-
-
-def _packed(*arrays) -> bytes:
-    return zstandard.compress(pickle.dumps(arrays, protocol=5), 1)
-
-
-def _unpacked(data: bytes) -> tuple:
-    return pickle.loads(zstandard.decompress(data))
-
-
-def read_block(texts: pa.Array, shards: int) -> Block:
-    """Split texts into lower-case (A-Z) words and an end each, and number what occurs."""
+    Unless ``by_text``, all texts count together as number 0.
+    """
     words = split_words(texts)
     lower = pc.ascii_lower(words.vocabulary).dictionary_encode()
-    hashes = np.append(hash_words(listed(lower.dictionary)), np.uint64(0))  # 0 stands for the end
-    shard = (scramble(hashes) % np.uint64(shards)).astype(np.int64)
-    order = np.lexsort((hashes, shard))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    tokens = np.insert(rank[:-1][lower.indices.to_numpy(zero_copy_only=False)][words.codes], np.cumsum(words.counts), rank[-1])
-    context = (scramble(hashes[order] + np.uint64(1)) % np.uint64(CONTEXTS)).astype(np.int64)
-    before = context[np.concatenate([[rank[-1]], tokens[:-1]])]
-    pairs, of = np.unique(tokens * CONTEXTS + before, return_inverse=True)
-    return Block(words.counts + 1, hashes[order], shard[order], pairs // CONTEXTS, pairs % CONTEXTS, of)
-
-
-def _tables(customers: np.ndarray, fresh: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+    hashes = np.append(hash_words(listed(lower.dictionary)), END)
+    size = len(hashes)
+    codes = lower.indices.to_numpy(zero_copy_only=False).astype(np.int64)[words.codes]
+    tokens = np.insert(codes, np.cumsum(words.counts), size - 1)
+    keys = tokens * size + np.concatenate([[size - 1], tokens[:-1]])
+    if by_text:
+        keys += np.repeat(np.arange(len(texts)), words.counts + 1) * size**2
+    keys, times = np.unique(keys, return_counts=True)
+    return keys // size**2, hashes[keys // size % size], hashes[keys % size], times
+
+
+def _count(batches):
+    for batch in batches:
+        for texts in slices(batch["text"]):
+            _, word, context, times = word_pairs(texts, False)
+            yield pa.record_batch({"word": word.view(np.int64), "context": context.view(np.int64), "n": times})
+
+
+def _count_by_text(batches):
+    for batch in batches:
+        rows, at = batch["row"].to_numpy(), 0
+        for texts in slices(batch["text"]):
+            text, word, context, times = word_pairs(texts, True)
+            yield pa.record_batch({"row": rows[at + text], "word": word.view(np.int64), "context": context.view(np.int64), "n": times})
+            at += len(texts)
+
+
+def draw_tables(seeds: np.ndarray, customers: np.ndarray, fresh: np.ndarray, discount: float) -> np.ndarray:
     """Draw the tables that each word's customers take, one after another.
 
     ``fresh`` weighs a new table. Beyond the 50th customer they come in growing parties.
@@ -89,62 +86,22 @@ def _tables(customers: np.ndarray, fresh: np.ndarray, discount: float, random: n
     while len(going):
         party = np.minimum(1 + seated // 50, customers[going] - seated)
         chance = fresh[going] / (fresh[going] + np.maximum(seated + (party - 1) / 2 - discount * tables[going], 1e-9))
-        tables[going] += random.binomial(party, chance)
+        of = np.repeat(np.arange(len(going)), party)
+        number = seated + np.arange(len(of)) - np.repeat(np.cumsum(party) - party, party)
+        luck = (scramble(seeds[going][of] + number.astype(np.uint64) * _STEP) >> np.uint64(11)) * 2.0**-53
+        tables[going] += np.bincount(of, weights=luck < chance[of], minlength=len(going))
         seated += 1 + seated // 50
         going = going[customers[going] > seated]
     return tables
 
 
-def _seat(settings: Settings, shards: int):
-    def seat(rows: pa.Table) -> pa.Table:
-        """Seat the customers of one shard's words; answer each block and report totals as block -1."""
-        shard = rows["shard"][0].as_py()
-        sent = [_unpacked(x.as_py()) for x in rows["data"]]
-        words, word = np.unique(np.concatenate([x[0] for x in sent]), return_inverse=True)
-        first = np.cumsum([0, *(len(x[0]) for x in sent)])
-        keys = np.concatenate([np.repeat(word[a : a + len(x[0])], x[1]) * CONTEXTS + x[2] for a, x in zip(first, sent)])
-        pairs, pair = np.unique(keys, return_inverse=True)
-        customers = np.bincount(pair, weights=np.concatenate([x[3] for x in sent]), minlength=len(pairs)).astype(np.int64)
-        word_of, context = np.divmod(pairs, CONTEXTS)
-        seen = np.bincount(word_of, weights=customers, minlength=len(words))
-        random = np.random.default_rng(shard)
-        tables, left = np.minimum(customers, 1).astype(float), np.zeros(len(pairs))
-        parent_left, totals, parent_totals = np.zeros(len(words)), np.zeros(CONTEXTS), np.zeros(2)
-        kept = settings.sweeps - settings.dropped
-        parent_tables = np.minimum(seen, 1)
-        for sweep in range(settings.sweeps):
-            # words are dealt out at random, so a shard's share of a restaurant tells its size while seating
-            orders = np.bincount(word_of, weights=tables, minlength=len(words))
-            inner = settings.parent_strength + settings.parent_discount * shards * parent_tables.sum()
-            parent_size = settings.parent_strength + shards * orders.sum()
-            parent = (orders - settings.parent_discount * parent_tables + inner / max(shards * (seen > 0).sum(), 1)) / parent_size
-            fresh = settings.strength + settings.discount * shards * np.bincount(context, weights=tables, minlength=CONTEXTS)
-            tables = _tables(customers, fresh[context] * parent[word_of], settings.discount, random)
-            orders = np.bincount(word_of, weights=tables, minlength=len(words))
-            parent_tables = _tables(orders.astype(np.int64), np.full(len(words), inner / max(shards * (seen > 0).sum(), 1)), settings.parent_discount, random)
-            if sweep >= settings.dropped:
-                left += (customers - settings.discount * tables) / kept
-                parent_left += (orders - settings.parent_discount * parent_tables) / kept
-                totals += np.bincount(context, weights=tables, minlength=CONTEXTS) / kept
-                parent_totals += np.array([orders.sum(), parent_tables.sum()]) / kept
-        data, at = [], 0
-        for a, x in zip(first, sent):
-            own = word[a : a + len(x[0])]
-            data.append(_packed(left[pair[at : at + len(x[2])]].astype(np.float32), parent_left[own].astype(np.float32), seen[own].astype(np.int64)))
-            at += len(x[2])
-        report = _packed(np.bincount(context, weights=customers, minlength=CONTEXTS), totals, np.array([seen.sum(), (seen > 0).sum(), *parent_totals]))
-        return pa.table({"block": pa.array([*rows["block"].to_pylist(), -1], pa.int64()), "shard": pa.array([shard] * (len(data) + 1), pa.int32()), "data": pa.array([*data, report], pa.binary())})
+def _seating(discount: float):
+    @F.arrow_udf("double")
+    def seat(seeds: pa.Array, customers: pa.Array, fresh: pa.Array) -> pa.Array:
+        return pa.array(draw_tables(seeds.to_numpy().view(np.uint64), customers.to_numpy(), fresh.to_numpy(), discount))
     return seat
 
 
-def _add_up(rows: pa.Table) -> pa.Table:
-    total = None
-    for x in rows["data"]:
-        part = _unpacked(x.as_py())
-        total = part if total is None else [a + b for a, b in zip(total, part)]
-    return pa.table({"block": pa.array([-1], pa.int64()), "shard": pa.array([0], pa.int32()), "data": pa.array([_packed(*total)], pa.binary())})
-
-
 def score_texts(docs: DataFrame, learned: str, settings: Settings = Settings()) -> DataFrame:
     """Log10 probability of every text under the model of the texts for which the boolean column ``learned`` is true.
 
@@ -153,53 +110,55 @@ def score_texts(docs: DataFrame, learned: str, settings: Settings = Settings())
     and score. Perplexity is 10 to the power of -score / n_tokens. Null texts are
     empty and consist of their end; a null in ``learned`` is false.
     """
-    spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def count(batches):
-        made = 0
-        for batch in batches:
-            at = 0
-            for texts in slices(batch["text"], BLOCK_BYTES):
-                own = batch.slice(at, len(texts))
-                at += len(texts)
-                number = (own["part"][0].as_py() << 24) + made
-                made += 1
-                block = read_block(texts, shards)
-                train = np.repeat(own["learned"].to_numpy(zero_copy_only=False).astype(bool), block.counts)
-                times = np.bincount(block.pairs[train], minlength=len(block.word_of))
-                many = np.bincount(block.word_of, minlength=len(block.words))
-                edges = np.searchsorted(block.shards, np.arange(shards + 1))
-                pair_edges = np.concatenate([[0], np.cumsum(many)])[edges]
-                used = np.flatnonzero(np.diff(edges))
-                data = [_packed(block.words[edges[s] : edges[s + 1]], many[edges[s] : edges[s + 1]].astype(np.uint32),
-                                block.context_of[pair_edges[s] : pair_edges[s + 1]].astype(np.uint16), times[pair_edges[s] : pair_edges[s + 1]].astype(np.uint32)) for s in used]
-                data.append(_packed(own["doc_id"].to_pylist(), own["learned"].to_pylist(), listed(texts)))
-                yield pa.record_batch({"block": pa.array([number] * len(data), pa.int64()), "shard": pa.array([*used, -1], pa.int32()), "data": pa.array(data, pa.binary())})
-
-    def score(rows: pa.Table) -> pa.Table:
-        customers, tables, (n, v, orders, parent_tables) = totals.value
-        sent = dict(zip(rows["shard"].to_pylist(), rows["data"]))
-        ids, train, texts = _unpacked(sent.pop(-1).as_py())
-        block = read_block(pa.array(texts, pa.string()), shards)
-        left, parent_left, seen = (np.concatenate(x) for x in zip(*(_unpacked(sent[s].as_py()) for s in sorted(sent))))
-        s = settings
-        parent = (parent_left + (s.parent_strength + s.parent_discount * parent_tables) / (v + 1)) / (s.parent_strength + orders)
-        chance = (left + (s.strength + s.discount * tables[block.context_of]) * parent[block.word_of]) / (s.strength + customers[block.context_of])
-        owners = np.repeat(np.arange(len(ids)), block.counts)
-        by_text = lambda of_pair: np.bincount(owners, weights=of_pair[block.pairs], minlength=len(ids))
-        base = np.log10((seen + 0.5) / (n + 0.5 * (v + 1)))
-        return pa.table({
-            "doc_id": pa.array(ids, pa.int64()), "learned": pa.array(train, pa.bool_()), "n_tokens": pa.array(block.counts),
-            "n_known": pa.array(by_text((seen > 0)[block.word_of]).astype(np.int64)), "train_tokens": pa.array([int(n)] * len(ids), pa.int64()),
-            "base_score": pa.array(by_text(base[block.word_of])), "score": pa.array(by_text(np.log10(chance)))})
-
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(learned, F.lit(False)).alias("learned"), F.spark_partition_id().alias("part"))
-    blocks = store.materialize(rows.mapInArrow(count, _SCHEMA), "model-blocks")
-    answers = store.materialize(blocks.filter("shard >= 0").groupBy("shard").applyInArrow(_seat(settings, shards), _SCHEMA), "model-answers")
-    groups = int(shards**0.5) + 1  # reports are added up in two steps
-    reports = answers.filter("block = -1").select("block", F.pmod("shard", F.lit(groups)).alias("shard"), "data").groupBy("shard").applyInArrow(_add_up, _SCHEMA).toArrow()
-    totals = spark.sparkContext.broadcast(_unpacked(_add_up(reports)["data"][0].as_py()) if reports.num_rows else (np.zeros(CONTEXTS), np.zeros(CONTEXTS), np.zeros(4)))
-    scored = blocks.filter("shard = -1").union(answers.filter("block >= 0")).groupBy("block").applyInArrow(
-        score, "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
-    return scored.withColumnRenamed("learned", learned)
+    s = settings
+    texts = store.materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text", F.coalesce(learned, F.lit(False)).alias("learned")), "model-texts")
+    counted = texts.filter("learned").select("text").mapInArrow(_count, "word bigint, context bigint, n bigint")
+    pairs = store.materialize(counted.groupBy("word", "context").agg(F.sum("n").alias("customers")), "model-pairs")
+    alone = F.count_if(F.col("customers") == 1).alias("alone")
+    facts = F.sum("customers").alias("customers"), alone, F.count("*").cast("double").alias("tables")
+    restaurants = store.materialize(pairs.groupBy("context").agg(*facts).withColumn("kept", F.lit(0.0)), "model-restaurants")
+    words = store.materialize(pairs.groupBy("word").agg(*facts).withColumns({"shared": F.lit(1.0), "kept": F.lit(0.0)}), "model-words")
+    seated = pairs.filter("customers > 1").withColumn("kept", F.lit(0.0))
+    seat, seat_parent = _seating(s.discount), _seating(s.parent_discount)
+
+    def parent_totals() -> tuple[int, int, float, float]:
+        """Tokens, distinct words, and the parent's customers and tables."""
+        return tuple(x or 0 for x in words.agg(F.sum("customers"), F.count("*"), F.sum("tables"), F.sum("shared")).first())
+
+    tokens, distinct, orders, shared = parent_totals()
+    kept_orders = kept_shared = 0.0
+    for sweep in range(s.sweeps):
+        share = float(sweep >= s.dropped) / (s.sweeps - s.dropped)
+        unseen = (s.parent_strength + s.parent_discount * shared) / (distinct + 1)
+        parent = (F.col("tables") - s.parent_discount * F.col("shared") + unseen) / (s.parent_strength + orders)
+        fresh = (s.strength + s.discount * F.col("all_tables")) * F.col("parent")
+        seated = store.materialize(
+            seated.select("word", "context", "customers", "kept")
+            .join(restaurants.select("context", F.col("tables").alias("all_tables")), "context").join(words.select("word", parent.alias("parent")), "word")
+            .select("word", "context", "customers", "kept", seat(F.xxhash64("word", "context", F.lit(sweep)), "customers", fresh).alias("tables"))
+            .withColumn("kept", F.col("kept") + share * F.col("tables")), "model-seated")
+        taken = F.sum("tables").alias("taken")
+        now = F.col("alone") + F.coalesce("taken", F.lit(0.0))
+        restaurants = store.materialize(restaurants.join(seated.groupBy("context").agg(taken), "context", "left")
+                                        .select("context", "customers", "alone", now.alias("tables"), (F.col("kept") + share * now).alias("kept")), "model-restaurants")
+        words = words.join(seated.groupBy("word").agg(taken), "word", "left").select("word", "customers", "alone", "kept", now.alias("tables"))
+        words = words.withColumn("shared", seat_parent(F.xxhash64("word", F.lit(sweep)), F.col("tables").cast("bigint"), F.lit(unseen) + F.col("tables") * 0))
+        words = store.materialize(words.withColumn("kept", F.col("kept") + share * (F.col("tables") - s.parent_discount * F.col("shared"))), "model-words")
+        _, _, orders, shared = parent_totals()
+        kept_orders, kept_shared = kept_orders + share * orders, kept_shared + share * shared
+
+    unseen = (s.parent_strength + s.parent_discount * kept_shared) / (distinct + 1)
+    or_0 = lambda name: F.coalesce(name, F.lit(0.0))
+    own = (pairs.filter("customers = 1").select("word", "context", F.lit(1 - s.discount).alias("own"))
+           .union(seated.select("word", "context", F.col("customers") - s.discount * F.col("kept"))))
+    found = (texts.select("row", "text").mapInArrow(_count_by_text, "row bigint, word bigint, context bigint, n bigint")
+             .join(own, ["word", "context"], "left")
+             .join(restaurants.select("context", F.col("customers").alias("guests"), F.col("kept").alias("all_tables")), "context", "left")
+             .join(words.select("word", F.col("customers").alias("seen"), F.col("kept").alias("left")), "word", "left"))
+    parent = (or_0("left") + unseen) / (s.parent_strength + kept_orders)
+    chance = (or_0("own") + (s.strength + s.discount * or_0("all_tables")) * parent) / (s.strength + or_0("guests"))
+    base = (or_0("seen") + 0.5) / (tokens + 0.5 * (distinct + 1))
+    scores = found.groupBy("row").agg(
+        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"), F.lit(tokens).cast("bigint").alias("train_tokens"),
+        F.sum(F.col("n") * F.log10(base)).alias("base_score"), F.sum(F.col("n") * F.log10(chance)).alias("score"))
+    return texts.select("row", "doc_id", F.col("learned").alias(learned)).join(scores, "row").drop("row")

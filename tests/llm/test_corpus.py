@@ -136,3 +136,13 @@ def test_language_model(spark, odd):
     scored = language_model.score_texts(odd.selectExpr("doc_id", "text", "cast(null as boolean) as learned"), "learned").collect()
     assert len(scored) == 7 and all(r["train_tokens"] == 0 and r["score"] <= 0 for r in scored)
     assert language_model.score_texts(docs.limit(0), "learned").count() == 0
+
+
+def test_every_context_has_its_own_restaurant(spark):
+    # words whose hashes agree in their last 16 bits, each always followed by another word
+    names = [f"w{k}" for k in range(400_000)]
+    mixed = near_duplicates.scramble(near_duplicates.hash_words(names) + np.uint64(1)) % np.uint64(1 << 16)
+    alike = [names[k] for k in np.flatnonzero(mixed == np.bincount(mixed.astype(int)).argmax())]
+    assert len(alike) > 10
+    docs = spark.createDataFrame([(k, " ".join([f"{w} next{k}"] * 50), True) for k, w in enumerate(alike)], DOCUMENTS + ", learned boolean")
+    assert all(r["score"] > -0.1 * r["n_tokens"] for r in language_model.score_texts(docs, "learned").collect())
