@@ -146,3 +146,14 @@ def test_every_context_has_its_own_restaurant(spark):
     assert len(alike) > 10
     docs = spark.createDataFrame([(k, " ".join([f"{w} next{k}"] * 50), True) for k, w in enumerate(alike)], DOCUMENTS + ", learned boolean")
     assert all(r["score"] > -0.1 * r["n_tokens"] for r in language_model.score_texts(docs, "learned").collect())
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    draw = random.Random(9)
+    docs = spark.createDataFrame([(k, " ".join(draw.choice("abcdefgh") for _ in range(60)), True) for k in range(40)], DOCUMENTS + ", learned boolean")
+    before, scores = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for partitions in ("2", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        scores.append({r["doc_id"]: r["score"] for r in language_model.score_texts(docs, "learned").collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
