@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelkit import store
-from parcelkit.llm import decontamination, language, language_model, near_duplicates, packing, quality, quality_rules, token_counts, token_table, toxicity
+from parcelkit.llm import (alignment, decontamination, language, language_model, manifest, near_duplicates, packing, quality, quality_rules, sharding,
+                           token_counts, token_table, toxicity)
 from parcelkit.llm.tokens import share_tokenizer
 from parcelkit.sources.tables import read_table
 
@@ -19,6 +20,7 @@ DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 LABEL = ("doc_id", "quality", "toxic")
 BYTE_TOKENIZER, BYTE_END = "byte_bpe_50k.json", 0
 WORD_TOKENIZER, WORD_END = "word_bpe_49k.json", 1
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -96,3 +98,24 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of each document under a language model of the corpus."""
     scored = language_model.score_texts(documents(spark, data_dir).select("doc_id", "text", (~_held_out(5, 1)).alias("learned")), "learned")
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to 16 shards of nearly equal bytes and say where each is."""
+    docs, path = documents(spark, data_dir), store.new_folder(spark, "shards")
+    sharding.write_shards(docs, path)
+    text = F.coalesce("document.text", F.lit(""))
+    return sharding.read_shards(spark, path, docs.schema).select("document.doc_id", "size", F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document's place in the manifest, where half of the texts have lost their line feeds since."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    proved = manifest.prove_documents(documents(spark, data_dir), F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text")))
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, judged by the whole corpus."""
+    found = alignment.align_tokenizers(documents(spark, data_dir), alignment.share_file(spark, BYTE_TOKENIZER), alignment.share_file(spark, PIECE_TOKENIZER))
+    return found.documents.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
