@@ -21,6 +21,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,40 +33,34 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from parcelkit import store
+from parcelkit.llm.tokens import spread
 from parcelkit.llm.words import listed, slices
 
 BLOCK = 1024  # documents whose bits share a bitmap
 _BYTES = BLOCK // 8
 REMEMBERED = 1 << 18  # words that a worker process remembers; beyond it, it starts anew
+_AT_ONCE = 1 << 13  # words encoded by one call
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the white space before it; a cut lies only before a blank or line feed that follows another character.
 _WORD = re.compile(f"[ \n]?(?:[^ \n]+|(?<=[{_SPACE}])[ \n])*", re.DOTALL)
 _ENTRIES = "row bigint, doc_id bigint, n_a bigint, n_b bigint, n_links bigint, groups_sha256 string, a int, b int, block bigint, plane int, documents binary"
 
 
-class Aligned(NamedTuple):
-    """Tokens of a word: how many of each tokenizer, linked ids as a << 32 | b, and its groups as text."""
+class Tokens(NamedTuple):
+    """Each text's tokens of either kind and links, all links as a << 32 | b, and the digest of each text's groups."""
 
-    n_a: int
-    n_b: int
-    links: tuple[int, ...]
-    groups: str
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_links: np.ndarray
+    links: np.ndarray
+    digests: list[str]
 
 
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> Aligned:
-    """Link the tokens that end at the same byte; the groups between these bytes are written as ``1,2|3;4|5``."""
-    common = set(ends_a) & set(ends_b)
-    links, groups, i, j = [], [], 0, 0
-    for end in sorted(common):
-        k, m = ends_a.index(end, i) + 1, ends_b.index(end, j) + 1
-        links.append(a[k - 1] << 32 | b[m - 1])
-        groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-        i, j = k, m
-    return Aligned(len(a), len(b), tuple(links), ";".join(groups))
+class Aligner:
+    """Aligns words and remembers them.
 
-
-class Aligner(dict):
-    """Aligned tokens of each word met so far; None if either tokenizer doesn't give back its bytes."""
+    Of a text's groups, written as ``1,2|3;4|5``, each token id and the mark after it are one symbol.
+    """
 
     def __init__(self, spec: str, model: bytes):
         self.a, self.b = Tokenizer.from_str(spec), SentencePieceProcessor(model_proto=model)
@@ -74,37 +69,82 @@ class Aligner(dict):
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         other = [x for x in range(256) if x not in plain]
         letters = {chr(x): x for x in plain} | {chr(256 + i): x for i, x in enumerate(other)}
-        self.bytes_a = {i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode() for token, i in self.a.get_vocab().items()}
+        names = dict(sorted((i, token) for token, i in self.a.get_vocab().items()))
+        self.bytes_a = [bytes(letters[c] for c in names[i]) if all(c in letters for c in names.get(i, "~ ")) else b"" for i in range(max(names) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(x[3:-1], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
+        self.sizes_a, self.sizes_b = (np.array([len(x) for x in y]) for y in (self.bytes_a, self.bytes_b))
+        self.blank = [pieces.index("▁")]
+        self.symbols = pa.array([f"{i}{mark}" for i in range(max(len(names), len(pieces)) + 1) for mark in ",|;"], pa.large_string())
         #: whether no piece reaches over a place where words are cut
         self.by_words = not any(re.search("[^▁]▁|\n", x) for x in pieces)
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.facts = np.zeros((0, 6), np.int64)  # of each word: n_a, n_b, its links and where they begin, its symbols and where they begin
+        self.links, self.written = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def __missing__(self, word: str) -> Aligned | None:
-        a = self.a.encode(word, add_special_tokens=False).ids
+    def _learn(self, words: list[str]) -> None:
         # the second tokenizer adds a blank unless there is nothing else; before a line feed the blank is a piece of its own
-        b = [self.b.piece_to_id("▁")] if word == " " else self.b.encode(word[1:]) if word[0] == " " else self.b.encode(word)[1:]
-        of_a, of_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        whole = word.encode()
-        found = None
-        if b"".join(of_a) == whole == b"".join(of_b):
-            found = align(a, b, np.cumsum([len(x) for x in of_a]).tolist(), np.cumsum([len(x) for x in of_b]).tolist())
-        self[word] = found
-        return found
-
-    def text(self, text: str) -> list[Aligned] | None:
-        """Aligned words of a blank and the text; None if the text has no tokens."""
-        if not text:
-            return None
-        if len(self) > REMEMBERED:
-            self.clear()
-        words = _WORD.findall(f" {text}")[:-1] if self.by_words else [f" {text}"]  # the last match is empty
-        found = list(map(self.__getitem__, words))
-        return None if None in found else found
+        pieces = self.b.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
+        of_b = [self.blank if w == " " else x if w[0] == " " else x[1:] for w, x in zip(words, pieces)]
+        of_a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        texts = [w.encode() for w in words]
+
+        def given_back() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            """Tokens of either kind, flat and by word, and the words whose tokens have other bytes."""
+            flat, many, alike = [], [], np.ones(len(words), bool)
+            for found, names, sizes in (of_a, self.bytes_a, self.sizes_a), (of_b, self.bytes_b, self.sizes_b):
+                many.append(np.fromiter(map(len, found), np.int64, len(words)))
+                flat.append(ids := np.fromiter(chain.from_iterable(found), np.int64))
+                alike &= np.bincount(np.repeat(np.arange(len(words)), many[-1]), weights=sizes[ids], minlength=len(words)) == [len(x) for x in texts]
+                if b"".join(map(names.__getitem__, ids.tolist())) != b"".join(texts):
+                    alike &= [b"".join([names[i] for i in x]) == text for x, text in zip(found, texts)]
+            return *flat, *many, np.flatnonzero(~alike)
+
+        a, b, n_a, n_b, other = given_back()
+        if len(other):
+            for i in other.tolist():
+                of_a[i], of_b[i], texts[i] = [], [], b""
+            a, b, n_a, n_b, _ = given_back()
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        last_a, last_b = np.isin(ends_a, ends_b, assume_unique=True), np.isin(ends_b, ends_a, assume_unique=True)
+        links = a[last_a] << 32 | b[last_b]
+        n_links = np.bincount(np.repeat(np.arange(len(words)), n_a)[last_a], minlength=len(words))
+        group = np.concatenate([2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1])
+        written = np.concatenate([3 * a + last_a, 3 * b + 2 * last_b])[np.argsort(group, kind="stable")]
+        first = lambda n, before: before + np.cumsum(n) - n
+        self.facts = np.concatenate([self.facts, np.stack([n_a, n_b, n_links, first(n_links, len(self.links)), n_a + n_b, first(n_a + n_b, len(self.written))], axis=1)])
+        self.links, self.written = np.concatenate([self.links, links]), np.concatenate([self.written, written.astype(np.int32)])
+        self.places.update(zip(words, range(len(self.places), len(self.facts))))
+
+    def align(self, texts: list[str]) -> Tokens:
+        """Tokens of a blank and each text. Texts that are empty or not given back whole have none."""
+        if len(self.places) > REMEMBERED:
+            self.forget()
+        cut = [(_WORD.findall(f" {x}")[:-1] if self.by_words else [f" {x}"]) if x else [] for x in texts]  # the last match is empty
+        each = pa.array(list(chain.from_iterable(cut)), pa.large_string()).dictionary_encode()
+        distinct = each.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.places]
+        for start in range(0, len(new), _AT_ONCE):
+            self._learn(new[start : start + _AT_ONCE])
+        word = np.array([self.places[w] for w in distinct], np.int64)[each.indices.to_numpy(zero_copy_only=False)]
+        owner = np.repeat(np.arange(len(texts)), [len(x) for x in cut])
+        lost = np.bincount(owner[self.facts[word, 0] == 0], minlength=len(texts)) > 0
+        word, owner = word[~lost[owner]], owner[~lost[owner]]
+        n_a, n_b, n_links, first_link, n_written, first_written = self.facts[word].T
+        by_text = lambda n: np.bincount(owner, weights=n, minlength=len(texts)).astype(np.int64)
+        groups = self.symbols.take(pa.array(self.written[spread(first_written, n_written)]))
+        edges = np.frombuffer(groups.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(by_text(n_written))])].tolist() if len(groups) else [0] * (len(texts) + 1)
+        held = memoryview(groups.buffers()[2] or b"")
+        digests = [sha256(held[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(edges, edges[1:])]  # without the last mark
+        return Tokens(by_text(n_a), by_text(n_b), by_text(n_links), self.links[spread(first_link, n_links)], digests)
 
 
 @lru_cache(1)
 def _aligner(spec: str, model: bytes) -> Aligner:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
     return Aligner(spec, model)
 
 
@@ -164,17 +204,9 @@ def _index(spec: Broadcast, model: Broadcast):
             for texts in slices(batch["text"]):
                 rows, ids = batch["row"].slice(at, len(texts)).to_numpy(), batch["doc_id"].slice(at, len(texts))
                 at += len(texts)
-                facts, links, many = [], [], []
-                for text in listed(texts):
-                    words = known.text(text) or []
-                    own = [x for word in words for x in word.links]
-                    groups = ";".join([word.groups for word in words])
-                    facts.append((sum([w.n_a for w in words]), sum([w.n_b for w in words]), sha256(groups.encode()).hexdigest() if words else ""))
-                    links.append(np.array(own, np.int64))
-                    many.append(len(own))
-                n_a, n_b, digest = zip(*facts)
-                yield entries(row=rows, doc_id=ids, n_a=n_a, n_b=n_b, n_links=many, groups_sha256=digest)
-                pairs, owner = np.concatenate(links), np.repeat(rows, many)
+                found = known.align(listed(texts))
+                yield entries(row=rows, doc_id=ids, n_a=found.n_a, n_b=found.n_b, n_links=found.n_links, groups_sha256=found.digests)
+                pairs, owner = found.links, np.repeat(rows, found.n_links)
                 cuts = [0, *(np.flatnonzero(np.diff(owner // BLOCK)) + 1).tolist(), len(owner)]
                 for a, b in zip(cuts, cuts[1:]):
                     for each, plane, maps in postings(pairs[a:b], owner[a:b] % BLOCK):

@@ -47,7 +47,7 @@ def share_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -
         return spark.sparkContext.broadcast(f.read())
 
 
-def _spread(first: np.ndarray, many: np.ndarray) -> np.ndarray:
+def spread(first: np.ndarray, many: np.ndarray) -> np.ndarray:
     """The numbers first, first + 1, ... of each run, ``many`` of them."""
     return np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
 
@@ -119,7 +119,7 @@ class Encoder:
         first, many = self._look_up(listed(parts.dictionary))
         which = parts.indices.to_numpy(zero_copy_only=False).reshape(2, -1).T[codes].ravel()  # stem, end, stem, end, ...
         counts = many[which]
-        place = _spread(first[which], counts)
+        place = spread(first[which], counts)
         total = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], 2 * np.cumsum(pieces)])]
         starts = None
         if self.with_starts:
