@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from parcelkit.plans import consent, customers, labels, profiles, propensity, shipments, web
+from parcelkit.plans import consent, customers, labels, privacy, profiles, propensity, shipments, web
 from parcelkit.streaming import master
 
-MODULES = (shipments, customers, consent, profiles, labels, web, propensity)
+MODULES = (shipments, customers, consent, profiles, labels, web, propensity, privacy)
 
 
 def jobs() -> dict:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parcelkit import DEFAULT_AS_OF
 from parcelkit.functions.dates import months_before, ts
 from parcelkit.functions.keys import email_key
+from parcelkit.operators.shipments import handover_events
 
 COHORTS = ("activ_an_1", "activ_12", "activ_24", "activ_36")
 
@@ -38,6 +39,21 @@ def account_flags(accounts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def recruitment(handled: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per customer of handled shipments: roles, first activity, and whether a shipment came back.
+
+    Sender and recipient of a shipment are customers alike. ``events`` are the
+    tracking events, of which returns count whatever their date.
+    """
+    returned = handover_events(events, "RET").select(F.col("id_expedition").alias("returned")).distinct()
+    party = lambda email, sends: F.struct(email.alias("email"), F.lit(sends).alias("expediteur"), F.lit(not sends).alias("destinataire"))
+    parties = F.inline(F.array(party(email_key("email_expediteur"), True), party(F.col("email_destinataire"), False)))
+    shipments = handled.select("idfast", "email_expediteur", "email_destinataire", "date_premier_pec").join(returned, F.col("idfast") == F.col("returned"), "left")
+    return (shipments.select("date_premier_pec", F.col("returned").isNotNull().alias("retour"), parties).filter("email <> ''")
+            .groupBy("email").agg(F.max("expediteur").alias("expediteur"), F.max("destinataire").alias("destinataire"),
+                                  F.min("date_premier_pec").alias("premiere_activite"), F.max("retour").alias("retour")))
+
+
 def activity_cohorts(recruits: DataFrame, accounts: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Customers first active by ``as_of`` with account flags and cohort flags.
 
@@ -48,6 +64,8 @@ def activity_cohorts(recruits: DataFrame, accounts: DataFrame, as_of: str = DEFA
     ``activ_an_1`` is the previous calendar year.
     """
     flags = account_flags(accounts, as_of)
+    if "client" not in recruits.columns:  # the table that ``recruitment`` derives has no customer type
+        recruits = recruits.withColumn("client", F.lit(None).cast("string"))
     first = F.col("premiere_activite")
     m12, m24, m36 = (months_before(as_of, m) for m in (12, 24, 36))
     joined = recruits.filter(first <= ts(as_of)).join(flags, "email", "left")

@@ -137,6 +137,23 @@ def shipment_master(raw: DataFrame, as_of: str = DEFAULT_AS_OF, years: int = 4)
     return latest_per_key(rows, ["idfast"], newest_first_order()).select(*MASTER_COLUMNS)
 
 
+def master_history(raw: DataFrame, as_of: str = DEFAULT_AS_OF, years: int = 4) -> DataFrame:
+    """Every version of each shipment's master row, with the period in which it held.
+
+    Rows that are equal in all columns are one version. Versions follow each other
+    by announcement time; of several at one time, the one that the master prefers
+    is the last, so the versions without an end (``valid_to`` null) are the master.
+    """
+    shipment = Window.partitionBy("idfast")
+    oldest_first = [F.col("dateannonce")] + [F.col(c).desc_nulls_first() for c in MASTER_COLUMNS if c not in ("idfast", "dateannonce")]
+    versions = master_rows(valid_announcements(raw, as_of, years)).select(*MASTER_COLUMNS).repartition("idfast").distinct()  # one shuffle serves both steps
+    return versions.select(
+        *MASTER_COLUMNS,
+        F.row_number().over(shipment.orderBy(*oldest_first)).alias("version"),
+        F.col("dateannonce").alias("valid_from"),
+        F.lead("dateannonce").over(shipment.orderBy(*oldest_first)).alias("valid_to"))
+
+
 def announcement_versions(raw: DataFrame, as_of: str = DEFAULT_AS_OF, years: int = 4) -> DataFrame:
     """Per shipment: newest valid time in the window, landed rows and distinct times."""
     return (

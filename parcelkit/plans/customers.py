@@ -9,7 +9,7 @@ from parcelkit import DEFAULT_AS_OF, store
 from parcelkit.operators import customers as cu
 from parcelkit.operators import shipments as sh
 from parcelkit.plans import shipments as shipment_jobs
-from parcelkit.sources.tables import read_table
+from parcelkit.sources.tables import read_table, save_table
 
 
 def account_flags(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -27,6 +27,17 @@ def customer_activity_cohorts(spark: SparkSession, data_dir: str, as_of: str = D
     return spark.read.parquet(path)
 
 
+def customer_recruitment_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                               table: str = "customer_recruitment") -> DataFrame:
+    """Derive every customer's first activity, roles and returns from handled shipments, and write them as a catalog table.
+
+    The result can take the place of ``recruits`` in ``activity_cohorts``.
+    """
+    events = read_table(spark, data_dir, "shipment_events")
+    handled = sh.handled_shipments(sh.shipment_master(read_table(spark, data_dir, "announcements"), as_of), sh.first_handover(events, as_of))
+    return save_table(cu.recruitment(handled, events), table)
+
+
 def cohort_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Customers per recruitment cohort."""
     base = cu.activity_cohorts(read_table(spark, data_dir, "recruits"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelkit import DEFAULT_AS_OF, store
 from parcelkit.operators import handover as ho
-from parcelkit.operators import identity, ingestion
+from parcelkit.operators import identity, ingestion, journeys
 from parcelkit.operators import shipments as sh
 from parcelkit.sources.tables import read_table
 
@@ -34,6 +34,28 @@ def shipment_master_build(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     return spark.read.parquet(path)
 
 
+def shipment_master_history(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                            out_dir: str | None = None) -> DataFrame:
+    """Every version of each master row with its validity period; written as a Parquet table."""
+    path = out_dir or store.new_folder(spark, "shipment_master_history")
+    store.write_table(sh.master_history(_announcements(spark, data_dir), as_of), path)
+    return spark.read.parquet(path)
+
+
+def shipment_journey_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Handover, delivery and return times of every tracked shipment; written as a Parquet table."""
+    path = out_dir or store.new_folder(spark, "shipment_journeys")
+    store.write_table(journeys.shipment_journeys(_events(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def lost_parcel_search(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 10) -> DataFrame:
+    """Shipments handed over ``days`` or more before ``as_of`` and neither delivered nor returned, with where each was last seen."""
+    events = _events(spark, data_dir)
+    handled = sh.handled_shipments(_master(spark, data_dir, as_of), sh.first_handover(events, as_of))
+    return journeys.lost_shipments(handled, events, as_of, days)
+
+
 def _master(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
     return sh.shipment_master(_announcements(spark, data_dir), as_of)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelkit import DEFAULT_AS_OF, store
 from parcelkit.operators import web_users as wu
+from parcelkit.operators.retention import recipient_retention
 from parcelkit.sources.exports import export_csv
 from parcelkit.sources.tables import read_table
 
@@ -20,6 +21,11 @@ def pickup_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return wu.pickup_point_lookup(read_table(spark, data_dir, "pickup_locations"))
 
 
+def recipient_retention_by_cohort(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each monthly cohort of new recipients that receives parcels again, per month since."""
+    return recipient_retention(read_table(spark, data_dir, "parcel_events"), as_of)
+
+
 def pickup_point_activity(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Distinct parcels dropped at and delivered to each pickup point, last 36 months."""
     return wu.pickup_point_activity(read_table(spark, data_dir, "parcel_events"),

@@ -1,4 +1,7 @@
-"""Input tables: one Parquet dataset per table under a data folder.
+"""Input tables: one Parquet dataset per table under a data folder, or the tables of a catalog schema.
+
+Wherever a job takes a data folder, it also takes ``catalog:<schema>``, such as
+``catalog:lake.parcels``, and then reads its tables by name from Spark's catalog.
 
 ``read_table`` checks that the columns a job needs are there, so a missing or
 renamed column fails at plan time with a clear message instead of deep inside
@@ -43,13 +46,40 @@ def require_columns(df: DataFrame, columns, what: str) -> None:
         raise ValueError(f"{what} lacks column(s) {missing}; has {df.columns}")
 
 
+CATALOG = "catalog:"
+
+
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All columns of table ``name`` of a data folder or catalog schema."""
+    if data_dir.startswith(CATALOG):
+        return spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table of the catalog, which must not have one of this name yet, and return the table."""
+    df.write.mode("errorifexists").format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def register_tables(spark: SparkSession, data_dir: str, schema: str, names=tuple(TABLE_COLUMNS)) -> str:
+    """Make a folder's tables known to the catalog, where they lie; returns the name under which jobs take the schema.
+
+    The schema is created if there is none. Tables that it already has raise an error.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for name in names:
+        spark.catalog.createTable(f"{schema}.{name}", path=table_path(data_dir, name), source="parquet")
+    return CATALOG + schema
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` and keep ``columns`` (default: all known)."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` from a data folder or ``catalog:<schema>`` and keep ``columns`` (default: all known)."""
+    df = open_table(spark, data_dir, name)
     wanted = tuple(columns) if columns is not None else TABLE_COLUMNS[name]
     require_columns(df, wanted, name)
     return df.select(*wanted)
