@@ -36,6 +36,7 @@ TABLE_COLUMNS = {
                  "datepremiercolis"),
     "recruits": ("email", "client", "expediteur", "destinataire", "premiere_activite", "retour"),
     "optin": ("email", "first_name", "last_name", "postal_code", "signup_date", "source"),
+    "recipient_deliveries": ("recipient_id", "delivery_id", "delivered_at", "delivery_mode", "recipient_postal_code"),
     "optout": ("email_optout", "optout_date", "channel"),
 }
 
