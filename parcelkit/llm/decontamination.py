@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelkit.llm.words import Words, hash_words, listed, scramble, slices, split_words
@@ -52,6 +52,7 @@ class Items(NamedTuple):
     ids: list
     shingles: list[Shingles]
     windows: list[Windows]
+    short: dict[int, list[int]]  # items with fewer words than a shingle, by the hash of all their words
 
 
 def _plain_hashes(words: Words) -> np.ndarray:
@@ -83,6 +84,11 @@ def _shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed
 
 
+def _whole(hashes: np.ndarray) -> int:
+    """One hash of all the words."""
+    return int(_shingles(hashes, len(hashes))[0])
+
+
 def best_run(wanted: Shingles, found: np.ndarray, starts: int, least: float) -> tuple[float, int, int]:
     """(similarity, first, length) of the run of shingles most similar to an item.
 
@@ -120,16 +126,18 @@ def index_items(ids: list, texts: list[str], width: int, least: float) -> Items:
     """Windows are no longer than the shortest run of words that is similar enough to their item."""
     words = split_words(pa.array(texts, pa.string()))
     every = np.split(_plain_hashes(words)[words.codes], np.cumsum(words.counts)[:-1])
-    by_size, shingles = defaultdict(list), []
+    by_size, shingles, short = defaultdict(list), [], defaultdict(list)
     for k, hashes in enumerate(every):
         each, times = np.unique(_shingles(hashes, width), return_counts=True)
         shingles.append(Shingles(each, times, total := int(times.sum())))
+        if 0 < len(hashes) < width:
+            short[_whole(hashes)].append(k)
         if total:
             shortest = width - 1 + math.ceil(least * total - 1e-9)
             size = max((s for s in SIZES if s <= shortest), default=shortest)
             for offset in {0, len(hashes) - size}:
                 by_size[size].append((fingerprints(hashes[offset : offset + size], size)[0], k, offset))
-    return Items(ids, shingles, [Windows(size, np.array([x[0] for x in rows], np.uint64), *np.array([x[1:] for x in rows]).T) for size, rows in sorted(by_size.items())])
+    return Items(ids, shingles, [Windows(size, np.array([x[0] for x in rows], np.uint64), *np.array([x[1:] for x in rows]).T) for size, rows in sorted(by_size.items())], dict(short))
 
 
 def _near(found: np.ndarray, known: Windows, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,18 +194,20 @@ def _matches(texts: pa.Array, items: Items, radius: int, least: float, width: in
                 alike, first, many = best_run(wanted, shingles[low:stop], high - low, least)
                 if alike > so_far[0]:
                     best[t, int(item[a])] = alike, low + first - int(begins[t]), many + width - 1
+    for text in np.flatnonzero((words.counts > 0) & (words.counts < width)).tolist() if items.short else ():
+        for item in items.short.get(_whole(hashes[begins[text] : ends[text]]), ()):
+            best[text, item] = 1.0, 0, int(words.counts[text])
     for (text, item), (alike, first, many) in sorted(best.items()):
         yield text, item, first, many, alike
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, radius: int = 6, least: float = 0.8, width: int = 5,
-                            items_at_once: int = 20_000) -> DataFrame:
-    """Add ``passages``: the benchmark items that each document holds, by item_id.
+def benchmark_passages(benchmark: DataFrame, radius: int = 6, least: float = 0.8, width: int = 5, items_at_once: int = 20_000) -> Column:
+    """The benchmark items that the column ``text`` holds, by item_id.
 
     Each has item_id, first_word and n_words (its place in the document) and
     similarity, at least ``least``. Texts are compared without case and marks
-    around words. Null and empty texts hold nothing; items with fewer than
-    ``width`` words have no shingle and are never found. Items go to the executors
+    around words. Null and empty texts hold nothing. An item with fewer than
+    ``width`` words is too common to look for inside texts: it is found where a whole text has the same words. Items go to the executors
     in blocks of ``items_at_once``, and every document is held against each block.
     """
     def search(known):
@@ -214,7 +224,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, radius: int =
     found, ids, texts = [], [], []
 
     def send() -> None:
-        found.append(search(docs.sparkSession.sparkContext.broadcast(index_items(ids, texts, width, least))))
+        found.append(search(benchmark.sparkSession.sparkContext.broadcast(index_items(ids, texts, width, least))))
 
     for row in benchmark.select(F.col("item_id").cast("bigint"), "text").filter(F.col("text").isNotNull()).toLocalIterator():
         ids.append(row["item_id"])
@@ -224,9 +234,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, radius: int =
             ids, texts = [], []
     if ids or not found:
         send()
-    return docs.withColumn("passages", F.concat(*found))
+    return F.concat(*found)
+
+
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
+    """Add ``passages`` (see ``benchmark_passages``), in place of a column of that name."""
+    return docs.withColumn("passages", benchmark_passages(benchmark, **settings))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """Keep the documents that hold no benchmark passage."""
-    return find_benchmark_passages(docs, benchmark, **settings).filter(F.size("passages") == 0).drop("passages")
+    """Keep the documents that hold no benchmark passage, with all their columns."""
+    return docs.filter(F.size(benchmark_passages(benchmark, **settings)) == 0)

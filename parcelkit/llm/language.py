@@ -77,15 +77,19 @@ def fit_languages(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the posterior probability of that language.
 
+    ``fit`` is the mean log-probability of the text's n-grams in that language, less
+    that of n-grams drawn evenly: above 0 the text is more like the language than
+    chance. It is 0 where nothing was scored.
+
     Texts that are null or have no letter, and all texts if nothing was learned,
     get ``und`` with score 0. Ties go to the language that comes first by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, fit: double>")
     def predict(column: pa.Array) -> pa.Array:
         languages, prior, table = shared.value
-        names, scores = [], []
+        names, scores, fits = [], [], []
         for texts in slices(column):
             words, n = split_words(texts), len(texts)
             known_words = listed(pc.utf8_lower(words.vocabulary))
@@ -102,7 +106,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             odds = np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1) if languages else np.ones(n)
             names += [languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
             scores.append(np.where(known, 1 / odds, 0.0))
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([*scores, []]), pa.float64())], ["lang", "score"])
+            grams = sums(np.bincount(owner, minlength=len(known_words))[words.codes], owners, n)
+            likely = (total - prior)[np.arange(n), best] if languages else np.zeros(n)
+            fits.append(np.where(known, likely / np.maximum(grams, 1) + np.log(BUCKETS), 0.0))
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), *(pa.array(np.concatenate([*x, []]), pa.float64()) for x in (scores, fits))], ["lang", "score", "fit"])
 
     found = docs.withColumn("lang_pred", predict("text"))
-    return found.withColumn("score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.lang"))
+    return found.withColumn("score", F.col("lang_pred.score")).withColumn("fit", F.col("lang_pred.fit")).withColumn("lang_pred", F.col("lang_pred.lang"))

@@ -187,14 +187,34 @@ def _apart(placed: DataFrame, groups: DataFrame) -> DataFrame:
     return store.materialize(labelled.join(centres, "bucket"), "duplicate-rest")
 
 
+def _text_id() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _classes(docs: DataFrame, least: float) -> DataFrame:
+    """(doc_id, text_id, label) of every row with an id; rows are alike by their texts alone."""
+    rows = docs.select(F.col("doc_id").cast("bigint"), _text_id().alias("text_id"), "text").filter("doc_id is not null")
+    labels = _linked_texts(rows.select(F.col("text_id").alias("doc_id"), "text"), least)
+    by_text = store.materialize(labels.groupBy(F.col("doc_id").alias("text_id")).agg(F.min("class_id").alias("label")), "duplicate-classes")
+    return rows.select("doc_id", "text_id").join(by_text, "text_id")
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """(doc_id, class_id) of every row: documents linked by similarity ``least`` or more, directly or not.
+    """(doc_id, class_id) of every row: texts linked by similarity ``least`` or more, directly or not.
 
-    ``class_id`` is the smallest id of the class; a document without duplicates is
-    a class of its own. Null texts count as empty, and texts without words are
-    copies of each other. Rows that share an id are one document; rows without an
-    id have no class.
+    ``class_id`` is the smallest id of the class; a text without duplicates is a
+    class of its own. Null texts count as empty, and texts without words are copies
+    of each other. Rows that share an id but not their text can be in different
+    classes; rows without an id have no class.
     """
+    classes = _classes(docs, least)
+    first = classes.groupBy("label").agg(F.min("doc_id").alias("class_id"))
+    without = docs.filter(F.col("doc_id").isNull()).select(F.col("doc_id").cast("bigint"), F.lit(None).cast("bigint").alias("class_id"))
+    return classes.join(first, "label").select("doc_id", "class_id").union(without)
+
+
+def _linked_texts(docs: DataFrame, least: float) -> DataFrame:
+    """(doc_id, class_id) of every row, where rows with one id have one text."""
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     to_sketch = F.arrow_udf(_sketches, "struct<bands: array<bigint>, size: bigint, bits: array<bigint>>")
     signed = store.materialize(docs.select("doc_id", F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit(1), "text").alias("text_b"), to_sketch("text").alias("sketch")), "duplicate-signatures")
@@ -238,7 +258,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """Keep one document of each class, the one with the smallest id; rows without an id stay."""
-    first = near_duplicates(docs, least).filter("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of each class, one with the smallest id; rows without an id stay."""
+    first = _classes(docs, least).groupBy("label").agg(F.min(F.struct("doc_id", "text_id")).alias("first")).select("first.*")
+    same = (docs["doc_id"] == first["doc_id"]) & (_text_id() == first["text_id"])
+    kept = docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.union(docs.filter(F.col("doc_id").isNull()))

@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 from parcelkit.llm.words import hash_words, listed, slices
 
 #: Words that one worker process remembers; beyond it, it starts anew.
-REMEMBERED = 1 << 20
-_SLICE, _GROUP = 2 << 20, 1 << 17  # bytes split at once; characters encoded at once
+REMEMBERED = 1 << 18
+_SLICE, _GROUP = 1 << 20, 1 << 17  # bytes split at once; characters encoded at once
 _SPACE = r"\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _ENDINGS = ".,!;:?"
 #: Digits and Latin letters that stay one letter when they are normalised (capital dotted I doesn't).

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from parcelkit.llm import decontamination, language_model, near_duplicates
 
@@ -47,6 +48,14 @@ def test_repeated_passages_do_not_hide_duplicates(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {k: k - k % 2 for k in range(40)}
 
 
+def test_no_text_is_lost_when_ids_are_shared(spark):
+    x, y, z = ("same words in a row " + " ".join(c + str(k) for k in range(30)) for c in "xyz")
+    rows = [(1, x), (5, x), (5, y), (7, y), (9, z), (9, y + " end"), (9, z)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    assert sorted(map(tuple, near_duplicates.drop_near_duplicates(docs).collect())) == [(1, x), (5, y), (9, z)]
+    assert sorted(map(tuple, near_duplicates.near_duplicates(docs).collect())) == [(1, 1), (5, 1), (5, 5), (7, 5), (9, 5), (9, 9), (9, 9)]
+
+
 def test_duplicates_of_odd_rows(odd):
     kept = near_duplicates.drop_near_duplicates(odd)
     assert kept.columns == odd.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4, 5, 6]
@@ -75,6 +84,10 @@ def test_benchmark_passages(spark, odd):
         assert {r["doc_id"]: [p["item_id"] for p in r["passages"]] for r in found} == {0: [0], 1: [1], 2: [2], 3: [3], 9: [], 10: [], 20: [3], 21: [], 22: [], 23: []}
     assert found[1]["passages"][0]["first_word"] == 40 and found[1]["passages"][0]["n_words"] == 25
     assert decontamination.remove_contaminated(odd, benchmark.limit(0)).count() == odd.count()
+    short = spark.createDataFrame([(1, "Too short!"), (2, "too short a text"), (3, "too")], DOCUMENTS).withColumn("passages", F.lit("mine"))
+    kept = decontamination.remove_contaminated(short, benchmark)
+    assert kept.columns == short.columns and sorted((r["doc_id"], r["passages"]) for r in kept.collect()) == [(2, "mine"), (3, "mine")]
+    assert decontamination.remove_contaminated(short.limit(0), benchmark).count() == 0
 
 
 def test_benchmark_passages_with_a_word_more_or_less(spark):
