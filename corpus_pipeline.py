@@ -24,9 +24,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without letters, and those no more like any known language than chance.
+
+    If no document tells its language, all stay.
+    """
     model = language.fit_languages(docs)
-    return language.identify_language(docs, model).filter(f"lang_pred != '{language.UNDETERMINED}'").select(*COLUMNS)
+    return language.identify_language(docs, model).filter("fit > 0").select(*COLUMNS) if model.languages else docs
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
