@@ -112,6 +112,15 @@ def usage_per_email(events: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def recency_band(last_parcel: str, as_of: str) -> F.Column:
+    """How long ago a date was, in whole months; a prospect if it is NULL."""
+    m = whole_months_between(F.col(last_parcel), ts(as_of))
+    return (F.when(m < 3, F.lit("less than 3 months"))
+            .when(m.between(3, 5), F.lit("3-6 months"))
+            .when(m >= 6, F.lit("6+ months"))
+            .otherwise(F.lit("Prospect")))
+
+
 def _flag(c: str) -> F.Column:
     return F.coalesce(F.col(c), F.lit(False)).alias(c)
 
@@ -151,10 +160,7 @@ def web_user_segments(users: DataFrame, events: DataFrame, locations: DataFrame,
         _flag("has_dropped_in_locker"), _flag("has_dropped_in_pudo"),
         _flag("has_sent_to_locker"), _flag("has_sent_to_pudo"),
         "last_parcel_date",
-        F.when(m < 3, F.lit("less than 3 months"))
-        .when(m.between(3, 5), F.lit("3-6 months"))
-        .when(m >= 6, F.lit("6+ months"))
-        .otherwise(F.lit("Prospect")).alias("usage_recency_segment"),
+        recency_band("last_parcel_date", as_of).alias("usage_recency_segment"),
         F.coalesce((m <= 12) & ~business, F.lit(False)).alias("active_optin_12mo"),
     )
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelkit import DEFAULT_AS_OF, store
 from parcelkit.operators import consent as co
+from parcelkit.operators.campaigns import campaign_audience
 from parcelkit.sources.csv_lists import read_csv_list, read_optin_csv, read_optout_csv
-from parcelkit.sources.exports import export_dated_csv
+from parcelkit.sources.exports import export_csv, export_dated_csv
 from parcelkit.sources.tables import read_table
 
 
@@ -54,3 +56,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 def optin_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, malformed, padded and repeated e-mails of the opt-in list, per source."""
     return co.list_quality(read_table(spark, data_dir, "optin"))
+
+
+def campaign_audience_build(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Mailing list of a campaign: consenting contacts of both sources with how recently each received a parcel; exported as one CSV."""
+    tables = (read_table(spark, data_dir, name) for name in ("optin", "optout", "web_users", "parcel_events"))
+    audience = store.materialize(campaign_audience(*tables, as_of), "campaign-audience")
+    export_csv(audience, out_dir or store.new_folder(spark, "exports/campaign_audience"))
+    return audience

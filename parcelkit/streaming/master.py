@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from parcelkit import DEFAULT_AS_OF, store
 from parcelkit.functions.dates import ts
@@ -27,7 +27,7 @@ MASTER_SCHEMA = StructType([
 ])
 REJECTED_SCHEMA = StructType([StructField("json", StringType()), StructField("ingested_at", TimestampNTZType()),
                               StructField("reject_reason", StringType()), StructField("attempt", StringType())])
-DAYS_SCHEMA = StructType([StructField("day", DateType()), StructField("attempt", StringType())])
+DAYS_SCHEMA = StructType([StructField("day", DateType()), StructField("landed", LongType()), StructField("attempt", StringType())])
 
 
 def read_master(spark: SparkSession, root: str) -> DataFrame:
@@ -52,15 +52,22 @@ def stream_announcements_to_master(spark: SparkSession, landed: DataFrame, table
     return read_master(spark, table_root)
 
 
+def _merged_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each merged day's fullest attempt, with the rows that had landed by then."""
+    best = F.max(F.struct("landed", "attempt")).alias("best")
+    return read_batches(spark, f"{root}/days", DAYS_SCHEMA).groupBy("day").agg(best).select("day", "best.*")
+
+
 def upsert_master_by_day(spark: SparkSession, announcements: DataFrame, root: str,
                          as_of: str = DEFAULT_AS_OF, until: str | None = None) -> DataFrame:
     """Merge landed announcements into the master, each landing day as a batch of its own.
 
-    All days not merged yet, up to the day ``until``, are reduced and written in
-    one job, a folder per day. Their invalid rows go, with the reason, to a
-    quarantine. The days are recorded last: after a stop in between, the next
-    call takes them again, which changes neither master nor quarantine. Rows
-    without a landing time form a day of their own.
+    All days that gained rows since they were last merged, up to the day
+    ``until``, are reduced and written in one job, a folder per day. Their
+    invalid rows go, with the reason, to a quarantine. The days are recorded last,
+    with how many rows each had: after a stop in between, the next call takes them
+    again, which changes neither master nor quarantine. Rows without a landing
+    time form a day of their own.
     """
     root = root.rstrip("/")
     folder, rejects, record = (new_run(spark, f"{root}/{name}", schema) for name, schema in
@@ -69,9 +76,10 @@ def upsert_master_by_day(spark: SparkSession, announcements: DataFrame, root: st
     day = F.to_date("ingested_at")
     if until is not None:
         landed = landed.filter(F.col("ingested_at").isNull() | (day <= F.lit(until).cast("date")))
-    done = read_batches(spark, f"{root}/days", DAYS_SCHEMA).select(F.col("day").alias("done"))
-    pending = store.materialize(landed.select(day.alias("day")).distinct()
-                                .join(done, F.col("day").eqNullSafe(F.col("done")), "left_anti"), "pending-days")
+    done = _merged_days(spark, root).select(F.col("day").alias("done"), F.col("landed").alias("merged"))
+    # counted before the rows are read: what lands in between makes the day pending once more
+    pending = store.materialize(landed.groupBy(day.alias("day")).agg(F.count("*").alias("landed"))
+                                .join(done, F.col("day").eqNullSafe(F.col("done")) & (F.col("landed") <= F.col("merged")), "left_anti"), "pending-days")
     first, last, undated, days = pending.agg(F.min("day"), F.max("day"), F.count_if(F.col("day").isNull()), F.count("*")).first()
     if days:
         # the range on the raw column lets the Parquet scan skip row groups of earlier days
@@ -92,15 +100,32 @@ def upsert_master_by_day(spark: SparkSession, announcements: DataFrame, root: st
             best.hint("rebalance", F.col("landed_day")).write.partitionBy("landed_day").parquet(f"{folder}/days")
         finally:
             parsed.unpersist()
-        pending.select("day", attempt).write.mode("append").parquet(record)
+        pending.select("day", "landed", attempt).write.mode("append").parquet(record)
     return read_master(spark, f"{root}/rows")
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """All invalid rows of the days merged into the master at ``root``, with their reasons."""
-    days = read_batches(spark, f"{root}/days", DAYS_SCHEMA)
-    return (read_batches(spark, f"{root}/rejected", REJECTED_SCHEMA)
-            .join(days, "attempt", "left_semi").drop("attempt"))
+    root = root.rstrip("/")
+    days = _merged_days(spark, root).select(F.col("day").alias("merged_day"), F.col("attempt").alias("merged_by"))
+    of_day = F.to_date("ingested_at").eqNullSafe(F.col("merged_day")) & (F.col("attempt") == F.col("merged_by"))
+    return read_batches(spark, f"{root}/rejected", REJECTED_SCHEMA).join(days, of_day, "left_semi").drop("attempt")
+
+
+def compact_master(spark: SparkSession, root: str, new_root: str) -> None:
+    """Write the master at ``root``, kept by day, to the new folder ``new_root`` with one row per shipment.
+
+    Batches only ever add rows, so reading a master costs more with every merge.
+    Afterwards merge into ``new_root`` and read from there. ``root`` stays as it
+    is, so a stop loses nothing: try again with another new folder. Days merged
+    into ``root`` meanwhile are merged into the new master by its next merge.
+    """
+    root, new_root = root.rstrip("/"), new_root.rstrip("/")
+    days = store.materialize(_merged_days(spark, root), "merged-days")
+    rejected = read_batches(spark, f"{root}/rejected", REJECTED_SCHEMA).join(days.select("attempt").distinct(), "attempt", "left_semi")
+    store.write_table(read_master(spark, f"{root}/rows"), f"{new_root}/rows")
+    store.write_table(rejected.select(*REJECTED_SCHEMA.names), f"{new_root}/rejected")
+    store.write_table(days.select(*DAYS_SCHEMA.names), f"{new_root}/days")
 
 
 def shipment_master_incremental_upsert(spark: SparkSession, data_dir: str,

@@ -1,10 +1,12 @@
 """Opt-out suppression and the dated opt-in export. Contacts are made up for the tests."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from parcelkit.operators import consent as co
+from parcelkit.operators.campaigns import campaign_audience
 from parcelkit.plans.consent import publish_optin_list, read_published
 from parcelkit.sources.csv_lists import read_optin_csv
 
@@ -106,3 +108,17 @@ def test_publishing_never_replaces_files_and_empty_gives_a_header(spark, scratch
     assert visible == ["Base_Optin_20241031.csv"]
     with open(path, encoding="utf-8") as f:
         assert f.read().strip() == "email,first_name,postal_code"
+
+
+def test_campaign_audience(spark):
+    optin = spark.createDataFrame([(" a@x.test",), ("A@x.test ",), ("b@x.test",), ("gone@x.test",), (None,), ("",), ("@x.test",), ("a@b@x.test",), ("a b@x.test",), ("a\u00a0@x.test",), ("b@x.test\n",), ("\tb@x.test",)], "email string")
+    users = spark.createDataFrame([("A@X.TEST", True), ("c@x.test", True), ("b@x.test", False), ("d@x.test", None), ("Gone@x.test", True), (None, True)], "email string, is_email_optin boolean")
+    optout = spark.createDataFrame([(" GONE@x.test",), (None,)], "email_optout string")
+    day = lambda month, number: dt.datetime(2024, month, number, 23)
+    events = spark.createDataFrame([
+        ("a@x.test ", day(5, 1), "Shipped", None, None), ("a@x.test", day(6, 30), "Shipped", None, None), ("a@x.test", day(9, 1), "Created", None, None),
+        ("C@x.test", dt.datetime(2020, 1, 1), "Shipped", None, None), ("b@x.test", dt.datetime(2021, 1, 1), "Closed", "Delivered", day(1, 1)), (None, day(9, 1), "Shipped", None, None)],
+        "recipient_email string, creation_date timestamp_ntz, status string, event_type string, event_date timestamp_ntz")
+    got = sorted(tuple(r) for r in campaign_audience(optin, optout, users, events, "2024-10-31 00:00:00").collect())
+    assert got == [("A@X.TEST", True, True, dt.date(2024, 6, 30), "3-6 months"), ("B@X.TEST", True, False, dt.date(2021, 1, 1), "6+ months"), ("C@X.TEST", False, True, None, "Prospect")]
+    assert campaign_audience(optin.limit(0), optout, users.limit(0), events).count() == 0

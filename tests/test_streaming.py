@@ -8,7 +8,7 @@ from parcelkit.operators import consent as co
 from parcelkit.operators import shipments as sh
 from parcelkit.sources.tables import read_table
 from parcelkit.streaming.handover import stream_first_handovers
-from parcelkit.streaming.master import read_quarantine, stream_announcements_to_master, upsert_master_by_day
+from parcelkit.streaming.master import compact_master, read_master, read_quarantine, stream_announcements_to_master, upsert_master_by_day
 from parcelkit.streaming.optouts import stream_optout_suppression
 
 AS_OF = "2024-10-31 00:00:00"
@@ -76,6 +76,28 @@ def test_day_upsert_resumes_after_a_stop(spark, sf0001, scratch_dir):
     assert rows(read_quarantine(spark, root)) == rows(expected)
 
 
+def test_rows_landing_late_on_a_merged_day_count(spark, sf0001, scratch_dir):
+    raw = read_table(spark, sf0001, "announcements")
+    root, expected = f"{scratch_dir}/master", rows(sh.shipment_master(raw, AS_OF))
+    early = raw.filter(F.abs(F.hash("json")) % 3 > 0)
+    assert rows(upsert_master_by_day(spark, early, root, AS_OF)) != expected
+    assert rows(upsert_master_by_day(spark, raw, root, AS_OF)) == expected
+    rejected = rows(sh.validate_announcements(raw).filter(F.col("reject_reason").isNotNull()))
+    assert rejected and rows(read_quarantine(spark, root)) == rejected
+
+
+def test_a_compacted_master_is_smaller_and_goes_on(spark, sf0001, scratch_dir):
+    raw = read_table(spark, sf0001, "announcements")
+    old, new = f"{scratch_dir}/old", f"{scratch_dir}/new"
+    upsert_master_by_day(spark, raw, old, AS_OF, until="2022-06-30")
+    compact_master(spark, old, new)
+    assert rows(read_master(spark, f"{new}/rows")) == rows(read_master(spark, f"{old}/rows"))
+    stored = spark.read.option("recursiveFileLookup", True).parquet(f"{new}/rows").count()
+    assert stored == read_master(spark, f"{new}/rows").count() < spark.read.option("recursiveFileLookup", True).parquet(f"{old}/rows").count()
+    assert rows(upsert_master_by_day(spark, raw, new, AS_OF)) == rows(sh.shipment_master(raw, AS_OF))
+    assert rows(read_quarantine(spark, new)) == rows(sh.validate_announcements(raw).filter(F.col("reject_reason").isNotNull()))
+
+
 def test_first_handover_stream_lets_late_earlier_events_win(spark, sf0001, scratch_dir):
     events = read_table(spark, sf0001, "shipment_events")
     landing, ckpt, root = (f"{scratch_dir}/{n}" for n in ("landing", "ckpt", "first"))
