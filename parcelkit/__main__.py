@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--as-of", dest="as_of")
     parser.add_argument("--since")
+    parser.add_argument("--master", help="a written shipment master, for reports on it")
     parser.add_argument("--out")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job or missing data folder; jobs: {', '.join(sorted(known))}")
     fn = known[args.job]
     params = inspect.signature(fn).parameters
-    kwargs = {k: v for k, v in (("as_of", args.as_of), ("since", args.since)) if v and k in params}
+    kwargs = {k: v for k, v in (("as_of", args.as_of), ("since", args.since), ("master", args.master)) if v and k in params}
     spark = SparkSession.builder.appName(f"parcelkit-{args.job}").getOrCreate()
     result = fn(spark, args.data_dir, **kwargs)
     if args.out:

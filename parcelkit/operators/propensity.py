@@ -121,26 +121,25 @@ def _list_date(c: str) -> Column:
                       F.try_to_timestamp(F.col(c), F.lit("dd/MM/yyyy"))).cast("timestamp_ntz")
 
 
-def _contacts(optin: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per opted-in contact key, with list and web-account facts."""
+def _contacts(optin: DataFrame, users: DataFrame, cutoff: Column) -> DataFrame:
+    """One row per contact key listed by ``cutoff``, with the list and web-account facts dated before it.
+
+    Listings without a readable date keep their contact but count for nothing.
+    """
+    dated = F.col("signed").isNotNull()
     listed = (optin.filter(F.col("email").isNotNull())
               .select(email_key("email").alias("key"), _list_date("signup_date").alias("signed"),
                       F.col("source"))
+              .filter(~dated | (F.col("signed") < cutoff))
               .groupBy("key")
-              .agg(F.min("signed").alias("signed"), F.count("*").alias("listings"),
-                   F.count_distinct("source").alias("sources"),
-                   F.max((F.col("source") == "site").cast("int")).alias("from_site")))
-    accounts = (users.select(email_key("email").alias("key"),
-                             F.col("is_email_optin"), F.col("is_inactive"), F.col("business_id"),
-                             F.col("created_at"))
-                .filter(F.col("key").isNotNull())
+              .agg(_days(F.min("signed"), cutoff).alias("tenure_days"), F.count("signed").alias("listings"),
+                   F.count_distinct(F.when(dated, F.col("source"))).alias("sources"),
+                   F.max((dated & (F.col("source") == "site")).cast("int")).alias("from_site")))
+    accounts = (users.select(email_key("email").alias("key"), F.col("created_at"))
+                .filter(F.col("key").isNotNull() & (F.col("created_at") < cutoff))
                 .groupBy("key")
-                .agg(F.count("*").alias("accounts"),
-                     F.max(F.col("is_email_optin").cast("int")).alias("web_optin"),
-                     F.max(F.col("is_inactive").cast("int")).alias("web_inactive"),
-                     F.max(F.col("business_id").isNotNull().cast("int")).alias("business"),
-                     F.min("created_at").alias("account_created")))
-    return listed.join(accounts, "key", "left")
+                .agg(F.count("*").alias("accounts"), _days(F.min("created_at"), cutoff).alias("account_days")))
+    return listed.join(accounts, "key", "left").fillna(0, subset=["accounts"])
 
 
 def _optouts(optout: DataFrame) -> DataFrame:
@@ -149,16 +148,7 @@ def _optouts(optout: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.min("out").alias("out"), F.lit(True).alias("opted")))
 
 
-OPTOUT_FEATURES = ["tenure_days", "listings", "sources", "from_site", "accounts", "web_optin",
-                   "web_inactive", "business", "account_days"]
-
-
-def _optout_features(contacts: DataFrame, cutoff: Column) -> DataFrame:
-    return contacts.filter(F.col("signed").isNull() | (F.col("signed") < cutoff)).select(
-        "*",
-        _days(F.col("signed"), cutoff).alias("tenure_days"),
-        _days(F.col("account_created"), cutoff).alias("account_days"),
-    ).fillna(0, subset=["accounts", "web_optin", "web_inactive", "business"])
+OPTOUT_FEATURES = ["tenure_days", "listings", "sources", "from_site", "accounts", "account_days"]
 
 
 def optout_propensity(optin: DataFrame, optout: DataFrame, users: DataFrame,
@@ -167,13 +157,13 @@ def optout_propensity(optin: DataFrame, optout: DataFrame, users: DataFrame,
 
     Contacts whose opt-out has no readable date count as already opted out.
     """
-    contacts = _contacts(optin, users).join(_optouts(optout), "key", "left")
+    gone = _optouts(optout)
     train_cut = months_before(as_of, horizon_months)
-    train = (_optout_features(contacts, train_cut)
+    train = (_contacts(optin, users, train_cut).join(gone, "key", "left")
              .filter(F.col("opted").isNull() | (F.col("out") >= train_cut))
              .withColumn("opted_out", (F.col("out").isNotNull() & (F.col("out") < ts(as_of)))
                          .cast("double")))
-    current = (_optout_features(contacts, ts(as_of))
+    current = (_contacts(optin, users, ts(as_of)).join(gone, "key", "left")
                .filter(F.col("opted").isNull() | (F.col("out") >= ts(as_of))))
     scored = fit_and_score(train, current, OPTOUT_FEATURES, "opted_out", "p_optout")
     return scored.select(
@@ -186,35 +176,34 @@ def optout_propensity(optin: DataFrame, optout: DataFrame, users: DataFrame,
 # -- re-order chance of web clients ----------------------------------------------
 
 def received_parcels(events: DataFrame) -> DataFrame:
-    """One row per (recipient key, parcel id) with the parcel's creation time."""
+    """One row per (recipient key, parcel id): when it was created, delivered and first seen at a pickup point."""
     return (events.filter(F.col("id").isNotNull())
             .select(email_key("recipient_email").alias("key"), "id", "creation_date",
-                    "pickup_point_code", "event_type")
+                    "pickup_point_code", "event_type", "event_date")
             .filter(F.col("key").isNotNull())
             .groupBy("key", "id")
             .agg(F.min("creation_date").alias("created"),
-                 F.max((F.col("event_type") == "Delivered").cast("int")).alias("delivered"),
-                 F.max(F.col("pickup_point_code").isNotNull().cast("int")).alias("pickup")))
+                 F.min(F.when(F.col("event_type") == "Delivered", F.col("event_date"))).alias("delivered"),
+                 F.min(F.when(F.col("pickup_point_code").isNotNull(), F.col("event_date"))).alias("pickup")))
 
 
 REORDER_FEATURES = ["parcels_3m", "parcels_12m", "parcels_all", "days_since_last",
-                    "delivered_share", "pickup_share", "account_days", "business", "inactive"]
+                    "delivered_share", "pickup_share", "account_days"]
 
 
 def _reorder_features(parcels: DataFrame, users: DataFrame, cutoff: Column) -> DataFrame:
     past = parcels.filter(F.col("created") < cutoff)
+    by_then = lambda c: F.coalesce(F.col(c) < cutoff, F.lit(False)).cast("int")
     history = past.groupBy("key").agg(
         F.count_if(F.col("created") >= F.timestamp_add("MONTH", F.lit(-3), cutoff)).alias("parcels_3m"),
         F.count_if(F.col("created") >= F.timestamp_add("MONTH", F.lit(-12), cutoff)).alias("parcels_12m"),
         F.count("*").alias("parcels_all"),
         _days(F.max("created"), cutoff).alias("days_since_last"),
-        F.avg("delivered").alias("delivered_share"),
-        F.avg("pickup").alias("pickup_share"))
+        F.avg(by_then("delivered")).alias("delivered_share"),
+        F.avg(by_then("pickup")).alias("pickup_share"))
     people = (users.filter(F.col("created_at") < cutoff)
               .select("id", "email", email_key("email").alias("key"),
-                      _days(F.col("created_at"), cutoff).alias("account_days"),
-                      F.col("business_id").isNotNull().cast("int").alias("business"),
-                      F.coalesce(F.col("is_inactive").cast("int"), F.lit(0)).alias("inactive")))
+                      _days(F.col("created_at"), cutoff).alias("account_days")))
     return people.join(history, "key", "left").fillna(
         0, subset=["parcels_3m", "parcels_12m", "parcels_all", "delivered_share", "pickup_share"]
     ).fillna(10_000.0, subset=["days_since_last"])

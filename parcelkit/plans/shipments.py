@@ -1,4 +1,9 @@
-"""Jobs over landed announcements and tracking events."""
+"""Jobs over landed announcements and tracking events.
+
+Reports on the shipment master take a written one as ``master``, a folder or
+``catalog:<schema>.<table>``, and then don't read the announcements. Without it
+they build the master first, which parses every document.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,7 @@ from parcelkit import DEFAULT_AS_OF, store
 from parcelkit.operators import handover as ho
 from parcelkit.operators import identity, ingestion, journeys
 from parcelkit.operators import shipments as sh
-from parcelkit.sources.tables import read_table
+from parcelkit.sources.tables import open_written, read_table
 
 
 def _announcements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,20 +54,20 @@ def shipment_journey_build(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(path)
 
 
-def lost_parcel_search(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 10) -> DataFrame:
+def lost_parcel_search(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 10, master: str | None = None) -> DataFrame:
     """Shipments handed over ``days`` or more before ``as_of`` and neither delivered nor returned, with where each was last seen."""
     events = _events(spark, data_dir)
-    handled = sh.handled_shipments(_master(spark, data_dir, as_of), sh.first_handover(events, as_of))
+    handled = sh.handled_shipments(_master(spark, data_dir, as_of, master), sh.first_handover(events, as_of))
     return journeys.lost_shipments(handled, events, as_of, days)
 
 
-def _master(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
-    return sh.shipment_master(_announcements(spark, data_dir), as_of)
+def _master(spark: SparkSession, data_dir: str, as_of: str, master: str | None = None) -> DataFrame:
+    return open_written(spark, master) if master else sh.shipment_master(_announcements(spark, data_dir), as_of)
 
 
-def phone_cleaning(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def phone_cleaning(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, master: str | None = None) -> DataFrame:
     """Normalised phones and the plausible number per party, per master shipment."""
-    master = sh.shipment_master(_announcements(spark, data_dir), as_of)
+    master = _master(spark, data_dir, as_of, master)
     return master.select("idfast", "expediteur_telephone1", "expediteur_telephone2",
                          "expediteur_telephone", "destinataire_telephone1",
                          "destinataire_telephone2", "destinataire_telephone")
@@ -86,9 +91,9 @@ def first_handover_events(spark: SparkSession, data_dir: str, as_of: str = DEFAU
 
 
 def handled_shipments(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, master: str | None = None) -> DataFrame:
     """Master shipments handed over to the carrier; written as a Parquet table."""
-    handled = sh.handled_shipments(_master(spark, data_dir, as_of),
+    handled = sh.handled_shipments(_master(spark, data_dir, as_of, master),
                                    sh.first_handover(_events(spark, data_dir), as_of))
     path = out_dir or store.new_folder(spark, "handled_shipments")
     handled.write.mode("errorifexists").parquet(path)
@@ -96,43 +101,43 @@ def handled_shipments(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
 
 
 def announced_not_handed_over(spark: SparkSession, data_dir: str,
-                              as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                              as_of: str = DEFAULT_AS_OF, master: str | None = None) -> DataFrame:
     """Master shipments that never got a handover event."""
-    master = sh.shipment_master(_announcements(spark, data_dir), as_of)
+    master = _master(spark, data_dir, as_of, master)
     return sh.not_handed_over(master, _events(spark, data_dir))
 
 
 def handover_delay_by_brand_month(spark: SparkSession, data_dir: str,
-                                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                                  as_of: str = DEFAULT_AS_OF, master: str | None = None) -> DataFrame:
     """Mean and exact median announcement-to-handover delay per brand and month."""
-    handled = sh.handled_shipments(_master(spark, data_dir, as_of),
+    handled = sh.handled_shipments(_master(spark, data_dir, as_of, master),
                                    sh.first_handover(_events(spark, data_dir), as_of))
     return ho.handover_delay_by_month(handled)
 
 
 def approx_handover_delay_quantiles(spark: SparkSession, data_dir: str,
-                                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                                    as_of: str = DEFAULT_AS_OF, master: str | None = None) -> DataFrame:
     """Approximate p50/p90 announcement-to-handover delay per brand."""
-    handled = sh.handled_shipments(sh.shipment_master(_announcements(spark, data_dir), as_of),
+    handled = sh.handled_shipments(_master(spark, data_dir, as_of, master),
                                    sh.first_handover(_events(spark, data_dir), as_of))
     return ho.approx_delay_quantiles(handled)
 
 
 def handover_rate_by_retailer(spark: SparkSession, data_dir: str,
-                              as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                              as_of: str = DEFAULT_AS_OF, master: str | None = None) -> DataFrame:
     """Share of master shipments handed over, per retailer."""
-    master = sh.shipment_master(_announcements(spark, data_dir), as_of)
+    master = _master(spark, data_dir, as_of, master)
     return ho.handover_rate_by_retailer(master, sh.first_handover(_events(spark, data_dir), as_of))
 
 
-def phone_quality_by_brand(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def phone_quality_by_brand(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, master: str | None = None) -> DataFrame:
     """Share of master shipments with usable phones, per brand."""
-    return ho.phone_quality_by_brand(sh.shipment_master(_announcements(spark, data_dir), as_of))
+    return ho.phone_quality_by_brand(_master(spark, data_dir, as_of, master))
 
 
-def customer_identity_links(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def customer_identity_links(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, master: str | None = None) -> DataFrame:
     """E-mails grouped into identities through shared validated phones."""
-    return identity.identity_groups(_master(spark, data_dir, as_of))
+    return identity.identity_groups(_master(spark, data_dir, as_of, master))
 
 
 def late_ingestion_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +171,6 @@ def quarantine_table(spark: SparkSession, checks_dir: str) -> DataFrame:
     return spark.read.parquet(f"{checks_dir.rstrip('/')}/outcome=quarantine")
 
 
-def shipment_status_funnel(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def shipment_status_funnel(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, master: str | None = None) -> DataFrame:
     """Master shipments per brand and month that were handed over, delivered, returned."""
-    return ho.status_funnel(_master(spark, data_dir, as_of), _events(spark, data_dir))
+    return ho.status_funnel(_master(spark, data_dir, as_of, master), _events(spark, data_dir))

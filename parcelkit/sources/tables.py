@@ -57,6 +57,11 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def open_written(spark: SparkSession, where: str) -> DataFrame:
+    """A table that a job has written: a Parquet folder or ``catalog:<schema>.<table>``."""
+    return spark.table(where.removeprefix(CATALOG)) if where.startswith(CATALOG) else spark.read.parquet(where)
+
+
 def save_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table of the catalog, which must not have one of this name yet, and return the table."""
     df.write.mode("errorifexists").format("parquet").saveAsTable(name)

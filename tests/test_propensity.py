@@ -95,3 +95,15 @@ def test_mode_model_ranks_lockers_above_staffed_points(spark):
     assert early and all(r["auc"] >= 0.7 for r in early)
     untrained = delivery_mode_preference_evaluation(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "2000-01-01 00:00:00").collect()
     assert untrained and all(r["auc"] is r["accuracy"] is None for r in untrained)
+
+
+def test_models_use_no_fact_from_after_the_cutoff(spark, sf0001):
+    cut = ts(CUTOFF)
+    optin, users, events = (read_table(spark, sf0001, name) for name in ("optin", "web_users", "parcel_events"))
+    signed = F.coalesce(F.try_to_timestamp("signup_date", F.lit("yyyy-MM-dd")), F.try_to_timestamp("signup_date", F.lit("dd/MM/yyyy"))).cast("timestamp_ntz")
+    known_then = optin.filter(signed.isNull() | (signed < cut)), users.filter(F.col("created_at") < cut), events.filter(F.col("event_date") < cut)
+    now, then = pm._contacts(optin, users, cut), pm._contacts(*known_then[:2], cut)
+    assert now.count() > 0 and now.exceptAll(then).isEmpty() and then.exceptAll(now).isEmpty()
+    features = lambda rows, people: pm._reorder_features(pm.received_parcels(rows), people, cut).select("id", "delivered_share", "pickup_share")
+    late = events.withColumn("event_type", F.when(F.col("event_date") >= cut, F.lit("Delivered")).otherwise(F.col("event_type")))
+    assert features(late, users).exceptAll(features(events, known_then[1])).isEmpty()

@@ -237,3 +237,13 @@ def test_approximate_recipients_per_department_match_exact_counts(spark):
         .agg(F.count_distinct(email_key("recipient_email")).alias("n")).collect())}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[d] - exact[d]) <= 0.02 * exact[d] for d in exact)
+
+
+def test_reports_read_a_written_master(spark, sf0001, scratch_dir):
+    from parcelkit.plans import shipments as jobs
+    path = f"{scratch_dir}/master"
+    jobs.shipment_master_build(spark, sf0001, out_dir=path)
+    for job in (jobs.phone_quality_by_brand, jobs.handover_rate_by_retailer, jobs.announced_not_handed_over, jobs.shipment_status_funnel):
+        found, expected = job(spark, sf0001, master=path), job(spark, sf0001)
+        assert not [f for f in found.inputFiles() if "announcements" in f]
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
