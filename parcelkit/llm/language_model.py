@@ -8,8 +8,8 @@ prediction is
 
     (c - d t + (s + d T) * parent's prediction) / (s + C)
 
-How customers sit is drawn by Gibbs sampling, and the predictive terms are averaged
-over the draws. Every context word has a restaurant of its own. Counts and totals
+How customers sit is drawn by Gibbs sampling, and the predictions are averaged over
+the draws. Every context word has a restaurant of its own. Counts and totals
 are tables keyed by 64-bit word hashes, which Spark sums and joins; a sweep seats
 everyone by the totals of the sweep before. A lone customer always has one table, so
 only words seen repeatedly in a context are seated anew. Chance comes from hashes
@@ -68,11 +68,14 @@ def _count(batches):
 
 
 def _count_by_text(batches):
+    """The pairs of each text; the text's end also carries its doc_id and whether it was learned."""
     for batch in batches:
         rows, at = batch["row"].to_numpy(), 0
         for texts in slices(batch["text"]):
             text, word, context, times = word_pairs(texts, True)
-            yield pa.record_batch({"row": rows[at + text], "word": word.view(np.int64), "context": context.view(np.int64), "n": times})
+            place = pa.array(at + text, mask=word != END)
+            yield pa.record_batch({"row": rows[at + text], "doc_id": batch["doc_id"].take(place), "learned": batch["learned"].take(place),
+                                   "word": word.view(np.int64), "context": context.view(np.int64), "n": times})
             at += len(texts)
 
 
@@ -108,16 +111,18 @@ def score_texts(docs: DataFrame, learned: str, settings: Settings = Settings())
     Returns doc_id, ``learned``, n_tokens (words and the end), n_known (tokens seen
     in learned texts), train_tokens, base_score (unigrams with half a count added)
     and score. Perplexity is 10 to the power of -score / n_tokens. Null texts are
-    empty and consist of their end; a null in ``learned`` is false.
+    empty and consist of their end; a null in ``learned`` is false. ``docs`` is read
+    twice: to count the learned texts, and to score all.
     """
     s = settings
-    texts = store.materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text", F.coalesce(learned, F.lit(False)).alias("learned")), "model-texts")
-    counted = texts.filter("learned").select("text").mapInArrow(_count, "word bigint, context bigint, n bigint")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
+    counted = docs.filter(learned).select("text").mapInArrow(_count, "word bigint, context bigint, n bigint")
     pairs = store.materialize(counted.groupBy("word", "context").agg(F.sum("n").alias("customers")), "model-pairs")
     alone = F.count_if(F.col("customers") == 1).alias("alone")
     facts = F.sum("customers").alias("customers"), alone, F.count("*").cast("double").alias("tables")
-    restaurants = store.materialize(pairs.groupBy("context").agg(*facts).withColumn("kept", F.lit(0.0)), "model-restaurants")
-    words = store.materialize(pairs.groupBy("word").agg(*facts).withColumns({"shared": F.lit(1.0), "kept": F.lit(0.0)}), "model-words")
+    no_draws = F.array().cast("array<double>").alias("draws")
+    restaurants = store.materialize(pairs.groupBy("context").agg(*facts, no_draws), "model-restaurants")
+    words = store.materialize(pairs.groupBy("word").agg(*facts, no_draws).withColumn("shared", F.lit(1.0)), "model-words")
     seated = pairs.filter("customers > 1").withColumn("kept", F.lit(0.0))
     seat, seat_parent = _seating(s.discount), _seating(s.parent_discount)
 
@@ -126,9 +131,11 @@ def score_texts(docs: DataFrame, learned: str, settings: Settings = Settings())
         return tuple(x or 0 for x in words.agg(F.sum("customers"), F.count("*"), F.sum("tables"), F.sum("shared")).first())
 
     tokens, distinct, orders, shared = parent_totals()
-    kept_orders = kept_shared = 0.0
+    kept = []  # of each draw that counts: an unseen word's share, and the parent's customers
     for sweep in range(s.sweeps):
-        share = float(sweep >= s.dropped) / (s.sweeps - s.dropped)
+        counts = sweep >= s.dropped
+        share = float(counts) / (s.sweeps - s.dropped)
+        drawn = lambda tables: F.array_append("draws", tables) if counts else F.col("draws")
         unseen = (s.parent_strength + s.parent_discount * shared) / (distinct + 1)
         parent = (F.col("tables") - s.parent_discount * F.col("shared") + unseen) / (s.parent_strength + orders)
         fresh = (s.strength + s.discount * F.col("all_tables")) * F.col("parent")
@@ -140,25 +147,40 @@ def score_texts(docs: DataFrame, learned: str, settings: Settings = Settings())
         taken = F.sum("tables").alias("taken")
         now = F.col("alone") + F.coalesce("taken", F.lit(0.0))
         restaurants = store.materialize(restaurants.join(seated.groupBy("context").agg(taken), "context", "left")
-                                        .select("context", "customers", "alone", now.alias("tables"), (F.col("kept") + share * now).alias("kept")), "model-restaurants")
-        words = words.join(seated.groupBy("word").agg(taken), "word", "left").select("word", "customers", "alone", "kept", now.alias("tables"))
+                                        .select("context", "customers", "alone", now.alias("tables"), drawn(now).alias("draws")), "model-restaurants")
+        words = words.join(seated.groupBy("word").agg(taken), "word", "left").select("word", "customers", "alone", "draws", now.alias("tables"))
         words = words.withColumn("shared", seat_parent(F.xxhash64("word", F.lit(sweep)), F.col("tables").cast("bigint"), F.lit(unseen) + F.col("tables") * 0))
-        words = store.materialize(words.withColumn("kept", F.col("kept") + share * (F.col("tables") - s.parent_discount * F.col("shared"))), "model-words")
+        words = store.materialize(words.withColumn("draws", drawn(F.col("tables") - s.parent_discount * F.col("shared"))), "model-words")
         _, _, orders, shared = parent_totals()
-        kept_orders, kept_shared = kept_orders + share * orders, kept_shared + share * shared
+        if counts:
+            kept.append(((s.parent_strength + s.parent_discount * shared) / (distinct + 1), orders))
 
-    unseen = (s.parent_strength + s.parent_discount * kept_shared) / (distinct + 1)
     or_0 = lambda name: F.coalesce(name, F.lit(0.0))
+    parents = [(or_0(F.col("left")[k]) + unseen) / (s.parent_strength + orders) for k, (unseen, orders) in enumerate(kept)]
+    rest = [(s.strength + s.discount * or_0(F.col("all_tables")[k])) * parent for k, parent in enumerate(parents)]
+    chance = (F.col("own") + sum(rest) / len(rest)) / (s.strength + or_0("guests"))
+    base = (or_0("seen") + 0.5) / (tokens + 0.5 * (distinct + 1))
+
+    def predict(rows: DataFrame) -> DataFrame:
+        """Add the log10 probability of each word after its context (score) and by itself (base), given what is its own there."""
+        return (rows.join(restaurants.select("context", F.col("customers").alias("guests"), F.col("draws").alias("all_tables")), "context", "left")
+                .join(words.select("word", F.col("customers").alias("seen"), F.col("draws").alias("left")), "word", "left")
+                .withColumns({"score": F.log10(chance), "base": F.log10(base)}))
+
     own = (pairs.filter("customers = 1").select("word", "context", F.lit(1 - s.discount).alias("own"))
            .union(seated.select("word", "context", F.col("customers") - s.discount * F.col("kept"))))
-    found = (texts.select("row", "text").mapInArrow(_count_by_text, "row bigint, word bigint, context bigint, n bigint")
-             .join(own, ["word", "context"], "left")
-             .join(restaurants.select("context", F.col("customers").alias("guests"), F.col("kept").alias("all_tables")), "context", "left")
-             .join(words.select("word", F.col("customers").alias("seen"), F.col("kept").alias("left")), "word", "left"))
-    parent = (or_0("left") + unseen) / (s.parent_strength + kept_orders)
-    chance = (or_0("own") + (s.strength + s.discount * or_0("all_tables")) * parent) / (s.strength + or_0("guests"))
-    base = (or_0("seen") + 0.5) / (tokens + 0.5 * (distinct + 1))
-    scores = found.groupBy("row").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"), F.lit(tokens).cast("bigint").alias("train_tokens"),
-        F.sum(F.col("n") * F.log10(base)).alias("base_score"), F.sum(F.col("n") * F.log10(chance)).alias("score"))
-    return texts.select("row", "doc_id", F.col("learned").alias(learned)).join(scores, "row").drop("row")
+    # learned pairs are worked out once, and each text's are added up at once; only its unseen pairs stay rows of their own
+    total = lambda name: F.sum(F.col("n") * F.col(name))
+    about = F.max("doc_id").alias("doc_id"), F.bool_or("learned").alias(learned), F.sum("n").alias("n")
+    new = F.col("score").isNull()
+    parts = store.materialize(
+        texts.mapInArrow(_count_by_text, "row bigint, doc_id bigint, learned boolean, word bigint, context bigint, n bigint")
+        .join(predict(own).select("word", "context", "score", "base"), ["word", "context"], "left")
+        .groupBy("row", F.when(new, F.col("word")).alias("word"), F.when(new, F.col("context")).alias("context"))
+        .agg(*about, F.sum(F.when(new, 0).otherwise(F.col("n"))).alias("n_known"), total("base").alias("base_score"), total("score").alias("score")), "model-parts")
+    sums = ("row", "doc_id", learned, "n", "n_known", "base_score", "score")
+    unseen = (predict(parts.filter("word is not null").select("row", "doc_id", learned, "n", "word", "context", F.lit(0.0).alias("own")))
+              .select("row", "doc_id", learned, "n", F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0), F.col("n") * F.col("base"), F.col("n") * F.col("score")))
+    return (parts.filter("word is null").select(*sums).union(unseen).groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), F.bool_or(learned).alias(learned), F.sum("n").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+                 F.lit(tokens).cast("bigint").alias("train_tokens"), F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row"))

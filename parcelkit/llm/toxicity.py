@@ -76,6 +76,26 @@ def _text_traits(column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(lists, ["traits", "amounts"])
 
 
+def _count_traits(batches):
+    """How many texts of this task have each trait, and how many texts there are (trait -1)."""
+    having, n = np.zeros(BUCKETS, np.int64), 0
+    for batch in batches:
+        for texts in slices(batch["text"], 1 << 20):
+            words = split_words(texts)
+            having += np.bincount(_by_text(words, *_traits(words))[1], minlength=BUCKETS)
+            n += len(texts)
+    seen = np.flatnonzero(having)
+    yield pa.record_batch({"trait": pa.array(np.append(seen, -1), pa.int32()), "n": pa.array(np.append(having[seen], n), pa.int64())})
+
+
+def count_traits(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """Texts with each hashed trait, over all of ``docs``, and the number of texts."""
+    counts = docs.select("text").mapInArrow(_count_traits, "trait int, n bigint").groupBy("trait").agg(F.sum("n").alias("n")).toPandas()
+    having = np.zeros(BUCKETS + 1, np.int64)
+    having[counts["trait"]] = counts["n"]  # trait -1 is the last place
+    return having[:-1], int(having[-1])
+
+
 def _matrix(rows: pa.Table, column: np.ndarray, width: int) -> np.ndarray:
     lists = rows["traits"].combine_chunks()
     places = column[lists.flatten().to_numpy(zero_copy_only=False)]
@@ -85,17 +105,28 @@ def _matrix(rows: pa.Table, column: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def risk(w: np.ndarray, toxic: np.ndarray, other: np.ndarray, prior: float) -> tuple[float, float, np.ndarray]:
+    """Both parts of the risk above, before the second is kept from going below zero, and the slope to follow.
+
+    ``w`` holds the weights and the bias. Where the second part is negative, the
+    slope leads back up, out of overfitting.
+    """
+    odds = lambda rows: rows @ w[:-1].astype(np.float32) + w[-1]
+    slope = lambda rows, pull: np.append(rows.T @ pull.astype(np.float32), pull.sum()) / len(rows)
+    toxic_odds, other_odds = odds(toxic), odds(other)
+    of_toxic, of_other = 1 / (1 + np.exp(-toxic_odds)), 1 / (1 + np.exp(-other_odds))
+    missed = prior * np.logaddexp(0, -toxic_odds).mean()
+    clean_risk = np.logaddexp(0, other_odds).mean() - prior * np.logaddexp(0, toxic_odds).mean()
+    clean = slope(other, of_other) - prior * slope(toxic, of_toxic)
+    return missed, clean_risk, prior * slope(toxic, of_toxic - 1) + clean if clean_risk >= 0 else -clean
+
+
 def _fit(toxic: np.ndarray, other: np.ndarray, prior: float, steps: int, rate: float, decay: float) -> tuple[np.ndarray, float]:
-    """Minimise the risk above by Adam over all rows."""
+    """Minimise the risk by Adam over all rows."""
     w, first, second = (np.zeros(toxic.shape[1] + 1) for _ in range(3))
     w[-1] = np.log(prior / (1 - prior))
-    chance = lambda rows: 1 / (1 + np.exp(-(rows @ w[:-1].astype(np.float32) + w[-1])))
-    slope = lambda rows, pull: np.append(rows.T @ pull.astype(np.float32), pull.sum()) / len(rows)
     for step in range(1, steps + 1):
-        of_toxic, of_other = chance(toxic), chance(other)
-        clean_risk = -np.log1p(-np.minimum(of_other, 1 - 1e-7)).mean() + prior * np.log1p(-np.minimum(of_toxic, 1 - 1e-7)).mean()
-        clean = slope(other, of_other) - prior * slope(toxic, of_toxic)
-        change = prior * slope(toxic, of_toxic - 1) + clean if clean_risk >= 0 else -clean
+        change = risk(w, toxic, other, prior)[2]
         change[:-1] += decay * w[:-1]
         first, second = 0.9 * first + 0.1 * change, 0.999 * second + 0.001 * change**2
         w -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
@@ -109,8 +140,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", prior
     Both samples are chosen by a hash of the id. ``prior`` is the toxic share of
     all text; by default it is that of the labelled rows. The classifiers see
     different draws of the unlabelled text and the ``traits`` (words and character
-    n-grams) that are most over-represented in toxic text. Without a toxic
-    example every text gets 0.
+    n-grams) that toxic examples have most in excess of all of ``docs``. Without a
+    toxic example every text gets 0.
     """
     known, traits_of = labels.filter(F.col(label).isNotNull()), F.arrow_udf(_text_traits, "struct<traits: array<int>, amounts: array<float>>")
     if prior is None:
@@ -119,8 +150,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", prior
     if not found.num_rows or not 0 < prior < 1:
         return ToxicityModel(np.full(BUCKETS, -1, np.int32), np.zeros((1, 1)), np.full(1, -np.inf))
     others = any_documents(docs, unlabelled).select(traits_of("text").alias("x")).select("x.*").toArrow()
-    n, m = found.num_rows, max(others.num_rows, 1)
-    p, u = (np.bincount(x["traits"].combine_chunks().flatten().to_numpy(zero_copy_only=False), minlength=BUCKETS) for x in (found, others))
+    n, (u, m) = found.num_rows, count_traits(docs)
+    p = np.bincount(found["traits"].combine_chunks().flatten().to_numpy(zero_copy_only=False), minlength=BUCKETS)
     both = (p + u + 1) / (n + m + 2)
     excess = (p / n - u / m) / np.sqrt(both * (1 - both) * (1 / n + 1 / m))
     chosen = np.argsort(-np.where(p >= min(2, n), excess, -np.inf), kind="stable")[:traits]
