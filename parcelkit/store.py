@@ -60,3 +60,27 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+class Versions:
+    """Tables that a job writes again and again, of which only the newest version is needed.
+
+    Each version is a fresh folder that this object made. It is removed once the
+    next version of its name has been written completely, so that tasks can be
+    repeated until then.
+    """
+
+    def __init__(self) -> None:
+        self._newest: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write the next version of table ``name`` and return a DataFrame reading it."""
+        spark = df.sparkSession
+        path = new_folder(spark, name)
+        write_table(df, path)
+        before = self._newest.get(name)
+        self._newest[name] = path
+        if before:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.parquet(path)

@@ -1,5 +1,6 @@
 """Invariants over the sf0.01 tables."""
 
+import os
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +39,14 @@ def test_monthly_shares_sum_to_100_per_month(spark, sf001):
     result = profiles.monthly_dominant_mode_share(read_table(spark, sf001, "parcel_snapshot"))
     sums = result.groupBy("month").agg(F.sum("percentage").alias("s"), F.count("*").alias("n")).collect()
     assert all(abs(r.s - 100) <= 0.005 * r.n + 1e-9 for r in sums)
+
+
+def test_only_the_newest_version_of_a_table_stays(spark):
+    from parcelkit import store
+    tables = store.Versions()
+    other = tables.write(spark.range(2), "other")
+    first = tables.write(spark.range(3), "numbers")
+    files = first.inputFiles()
+    second = tables.write(first.filter("id > 0"), "numbers")
+    assert sorted(r["id"] for r in second.collect()) == [1, 2] and other.count() == 2
+    assert files and not any(os.path.exists(f.removeprefix("file://")) for f in files)
