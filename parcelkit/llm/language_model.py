@@ -114,15 +114,15 @@ def score_texts(docs: DataFrame, learned: str, settings: Settings = Settings())
     empty and consist of their end; a null in ``learned`` is false. ``docs`` is read
     twice: to count the learned texts, and to score all.
     """
-    s = settings
+    s, tables = settings, store.Versions()
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
     counted = docs.filter(learned).select("text").mapInArrow(_count, "word bigint, context bigint, n bigint")
     pairs = store.materialize(counted.groupBy("word", "context").agg(F.sum("n").alias("customers")), "model-pairs")
     alone = F.count_if(F.col("customers") == 1).alias("alone")
     facts = F.sum("customers").alias("customers"), alone, F.count("*").cast("double").alias("tables")
     no_draws = F.array().cast("array<double>").alias("draws")
-    restaurants = store.materialize(pairs.groupBy("context").agg(*facts, no_draws), "model-restaurants")
-    words = store.materialize(pairs.groupBy("word").agg(*facts, no_draws).withColumn("shared", F.lit(1.0)), "model-words")
+    restaurants = tables.write(pairs.groupBy("context").agg(*facts, no_draws), "model-restaurants")
+    words = tables.write(pairs.groupBy("word").agg(*facts, no_draws).withColumn("shared", F.lit(1.0)), "model-words")
     seated = pairs.filter("customers > 1").withColumn("kept", F.lit(0.0))
     seat, seat_parent = _seating(s.discount), _seating(s.parent_discount)
 
@@ -139,18 +139,18 @@ def score_texts(docs: DataFrame, learned: str, settings: Settings = Settings())
         unseen = (s.parent_strength + s.parent_discount * shared) / (distinct + 1)
         parent = (F.col("tables") - s.parent_discount * F.col("shared") + unseen) / (s.parent_strength + orders)
         fresh = (s.strength + s.discount * F.col("all_tables")) * F.col("parent")
-        seated = store.materialize(
+        seated = tables.write(
             seated.select("word", "context", "customers", "kept")
             .join(restaurants.select("context", F.col("tables").alias("all_tables")), "context").join(words.select("word", parent.alias("parent")), "word")
             .select("word", "context", "customers", "kept", seat(F.xxhash64("word", "context", F.lit(sweep)), "customers", fresh).alias("tables"))
             .withColumn("kept", F.col("kept") + share * F.col("tables")), "model-seated")
         taken = F.sum("tables").alias("taken")
         now = F.col("alone") + F.coalesce("taken", F.lit(0.0))
-        restaurants = store.materialize(restaurants.join(seated.groupBy("context").agg(taken), "context", "left")
+        restaurants = tables.write(restaurants.join(seated.groupBy("context").agg(taken), "context", "left")
                                         .select("context", "customers", "alone", now.alias("tables"), drawn(now).alias("draws")), "model-restaurants")
         words = words.join(seated.groupBy("word").agg(taken), "word", "left").select("word", "customers", "alone", "draws", now.alias("tables"))
         words = words.withColumn("shared", seat_parent(F.xxhash64("word", F.lit(sweep)), F.col("tables").cast("bigint"), F.lit(unseen) + F.col("tables") * 0))
-        words = store.materialize(words.withColumn("draws", drawn(F.col("tables") - s.parent_discount * F.col("shared"))), "model-words")
+        words = tables.write(words.withColumn("draws", drawn(F.col("tables") - s.parent_discount * F.col("shared"))), "model-words")
         _, _, orders, shared = parent_totals()
         if counts:
             kept.append(((s.parent_strength + s.parent_discount * shared) / (distinct + 1), orders))
