@@ -5,8 +5,8 @@ random arrivals, and each arrival lands in one of a signature's registers; a reg
 keeps the shingle that came first. All shingles of a document weigh the same, however
 often they occur, so two documents agree in a register with the probability of their
 Jaccard similarity. A document needs only as many arrivals as fill its registers. Documents whose
-registers agree in a whole band are candidates, unless their sizes or two bits of
-each register rule them out, and exact Jaccard similarity of the shingle sets decides.
+registers agree in a whole band are candidates, unless their sizes or a bitmap of
+their shingles rule them out, and exact Jaccard similarity of the shingle sets decides.
 
 Equal texts count once from the start. Within a band's bucket every text is held
 against a single one. Texts that this leaves outside the bucket's largest group are
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ from parcelkit.llm.words import hash_words, listed, scramble, slices, split_word
 
 WIDTH = 5
 BANDS, ROWS = 25, 5  # at similarity 0.8 all bands miss 5 in 100,000 pairs
-FINE = 1024
+BITS = 2048
+BLOCK = 256  # texts of a bucket that are held against as many others at once
 _DRAWS = 1 << 18
 
 
@@ -75,11 +77,10 @@ def signatures(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, n:
     return winner.reshape(n, registers)
 
 
-def _two_bits(table: np.ndarray) -> np.ndarray:
-    """Two bits of each register of signatures, packed into 64-bit integers."""
-    flags = np.zeros((len(table), -(-2 * table.shape[1] // 64) * 64), bool)
-    flags[:, : 2 * table.shape[1]] = np.concatenate([table & np.uint64(1), table & np.uint64(2)], axis=1)
-    return np.packbits(flags, axis=1).view(np.int64)
+def _bitmaps(owners: np.ndarray, elements: np.ndarray, n: int) -> np.ndarray:
+    """Bitmaps of ``n`` sets as 64-bit integers: each element turns over one of ``BITS`` bits."""
+    turned = np.bincount(owners * BITS + (elements % np.uint64(BITS)).astype(np.int64), minlength=n * BITS)
+    return np.packbits((turned & 1).astype(bool).reshape(n, BITS), axis=1).view(np.int64)
 
 
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
@@ -87,17 +88,8 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1) * table.shape[1], pa.int32()), pa.array(table.ravel()))
 
 
-def _fine_bits(column: pa.Array) -> pa.Array:
-    """Two bits of each of ``FINE`` registers."""
-    found = [np.zeros((0, FINE // 32), np.int64)]
-    for texts in slices(column, 1 << 20):
-        owner, shingle = shingles(texts)
-        found.append(_two_bits(signatures(owner, shingle, np.ones(len(shingle)), len(texts), FINE)))
-    return _lists(found)
-
-
 def _sketches(column: pa.Array) -> pa.Array:
-    """Of each text: a key for each band, the number of shingles, and two bits of each register."""
+    """Of each text: a key for each band, the number of shingles, and their bitmap."""
     bands, sizes, bits = [], [np.zeros(0, np.int64)], []
     for texts in slices(column):
         each = texts.dictionary_encode()  # equal texts are worked out once
@@ -109,23 +101,62 @@ def _sketches(column: pa.Array) -> pa.Array:
             keys = scramble(keys + table.reshape(n, BANDS, ROWS)[:, :, j])
         bands.append(keys.view(np.int64)[of])
         sizes.append(np.bincount(owner, minlength=n)[of])
-        bits.append(_two_bits(table)[of])
+        bits.append(_bitmaps(owner, shingle, n)[of])
     if not bands:
         return pa.array([], pa.struct([("bands", pa.list_(pa.int64())), ("size", pa.int64()), ("bits", pa.list_(pa.int64()))]))
     return pa.StructArray.from_arrays([_lists(bands), pa.array(np.concatenate(sizes)), _lists(bits)], ["bands", "size", "bits"])
 
 
-def _may_be_alike(a: str, b: str, least: float) -> Column:
-    """False for pairs of sketches that can't reach the similarity by their sizes, or by their bits."""
-    sizes = F.col(a)["size"], F.col(b)["size"]
-    return (F.least(*sizes) >= least * F.greatest(*sizes)) & _bits_agree(a, b, "bits", least, BANDS * ROWS)
+def may_be_alike(sizes: np.ndarray, bits: np.ndarray, other_sizes: np.ndarray, other_bits: np.ndarray, least: float) -> np.ndarray:
+    """False for pairs of sets that can't reach the similarity by their sizes, or by their bitmaps.
+
+    Bitmaps differ in no more bits than the sets in elements. Of large sets many
+    differences cancel out, so those bits may not exceed what is expected by 4.5
+    standard deviations.
+    """
+    apart = (sizes + other_sizes) * ((1 - least) / (1 + least)) + 1e-6  # elements in one set only, at just this similarity
+    most = np.minimum(apart, BITS / 2 * -np.expm1(apart * (-2 / BITS)) + 4.5 * BITS**0.5 / 2)
+    near = np.minimum(sizes, other_sizes) >= least * np.maximum(sizes, other_sizes)
+    return near & (np.bitwise_count((bits ^ other_bits).view(np.uint64)).sum(axis=-1, dtype=np.int64) <= most)
+
+
+def _columns(structs: pa.StructArray) -> dict[str, np.ndarray]:
+    """Fields of an Arrow struct column; bitmaps have a row each."""
+    found = dict(zip([f.name for f in structs.type], structs.flatten()))
+    bits = found.pop("bits").flatten().to_numpy(zero_copy_only=False).reshape(-1, BITS // 64)
+    return {name: x.to_numpy(zero_copy_only=False) for name, x in found.items()} | {"bits": bits}
 
 
-def _bits_agree(a: str, b: str, field: str, least: float, registers: int) -> Column:
-    """False for pairs whose bits differ more than chance allows, but for 1 in 100,000, at the similarity."""
-    other = registers * (1 - least)  # registers that differ at just this similarity, each in one of two bits on average
-    each = F.zip_with(F.col(a)[field], F.col(b)[field], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    return F.aggregate(each, F.lit(0), lambda total, x: total + x) <= other + 4.5 * (other * least + other / 2) ** 0.5
+def _alike(a: str, b: str, least: float) -> Column:
+    """``may_be_alike`` of the two sketches in each row."""
+    def compare(one: pa.Array, other: pa.Array) -> pa.Array:
+        x, y = _columns(one), _columns(other)
+        return pa.array(may_be_alike(x["size"], x["bits"], y["size"], y["bits"], least))
+
+    return F.arrow_udf(compare, "boolean")(a, b)
+
+
+def _pairs_of_blocks(a: str, b: str, least: float) -> Column:
+    """Pairs between two lists of a bucket's texts that may be alike and aren't in one group.
+
+    Pairs outside the bucket's largest group are found from one side only.
+    """
+    def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+        x, y = _columns(ones.flatten()), _columns(others.flatten())
+        ends = [np.cumsum([0, *pc.list_value_length(lists).to_pylist()]) for lists in (ones, others)]
+        first, second, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
+        for i, to_i, j, to_j in zip(ends[0], ends[0][1:], ends[1], ends[1][1:]):
+            label, other = x["label"][i:to_i, None], y["label"][j:to_j]
+            wanted = (label != other) & (y["central"][j:to_j] | (label < other))
+            at, to = np.nonzero(wanted & may_be_alike(x["size"][i:to_i, None], x["bits"][i:to_i, None], y["size"][j:to_j], y["bits"][j:to_j], least))
+            first.append(at + i)
+            second.append(to + j)
+            counts.append(len(at))
+        at, to = np.concatenate(first), np.concatenate(second)
+        found = pa.StructArray.from_arrays([pa.array(v) for v in (x["a"][at], y["a"][to], x["label"][at], y["label"][to])], ["a", "b", "label", "other"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), found)
+
+    return F.arrow_udf(compare, "array<struct<a: bigint, b: bigint, label: bigint, other: bigint>>")(a, b)
 
 
 def _sets(column: pa.Array) -> pa.Array:
@@ -156,13 +187,18 @@ def connect(links: DataFrame) -> DataFrame:
         labels = labels.select("node", "label")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Those of the written pairs of ids a, b whose shingle sets are similar enough, with all their columns."""
-    wanted = store.materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "duplicate-candidates")
+def _each_once(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, text) of the wanted nodes, one row each, however many copies there are."""
+    return texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Those of the written pairs of nodes a, b whose shingle sets are similar enough, with all their columns."""
+    wanted = store.materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "duplicate-candidates")
     to_set = F.arrow_udf(_sets, "array<int>")
-    sets = store.materialize(docs.join(wanted, "doc_id", "left_semi").select("doc_id", to_set("text").alias("shingles")), "duplicate-shingles")
-    with_a = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-    with_both = with_a.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
+    sets = store.materialize(_each_once(texts, wanted).select("node", to_set("text").alias("shingles")), "duplicate-shingles")
+    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+    with_both = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return store.materialize(with_both.filter(common >= least * (F.size("of_a") + F.size("of_b") - common)).select(*pairs.columns), "duplicate-links")
 
@@ -182,8 +218,8 @@ def _apart(placed: DataFrame, groups: DataFrame) -> DataFrame:
     near_the_top = F.col("typical") * (1 + F.pmod(F.xxhash64("bucket", "a"), F.lit(100)) / 400)
     labelled = store.materialize(placed.join(groups.withColumnRenamed("node", "a"), "a"), "duplicate-places")
     sizes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.max(F.struct(near_the_top, "a", "sketch")).alias("first"))
-    centres = sizes.groupBy("bucket").agg(F.max(F.struct("n", "label", "first.a", F.col("first.sketch").alias("sketch"))).alias("top"), F.count("*").alias("groups")).filter("groups > 1")
-    centres = store.materialize(centres.select("bucket", F.col("top.a").alias("centre"), F.col("top.label").alias("centre_label"), F.col("top.sketch").alias("centre_sketch")), "duplicate-centres")
+    centres = sizes.groupBy("bucket").agg(F.max(F.struct("n", "label", "first.a", F.col("first.sketch").alias("sketch"))).alias("top"), F.count("*").alias("groups"), F.sum("n").alias("texts")).filter("groups > 1")
+    centres = store.materialize(centres.select("bucket", "texts", F.col("top.a").alias("centre"), F.col("top.label").alias("centre_label"), F.col("top.sketch").alias("centre_sketch")), "duplicate-centres")
     return store.materialize(labelled.join(centres, "bucket"), "duplicate-rest")
 
 
@@ -193,10 +229,9 @@ def _text_id() -> Column:
 
 def _classes(docs: DataFrame, least: float) -> DataFrame:
     """(doc_id, text_id, label) of every row with an id; rows are alike by their texts alone."""
-    rows = docs.select(F.col("doc_id").cast("bigint"), _text_id().alias("text_id"), "text").filter("doc_id is not null")
-    labels = _linked_texts(rows.select(F.col("text_id").alias("doc_id"), "text"), least)
-    by_text = store.materialize(labels.groupBy(F.col("doc_id").alias("text_id")).agg(F.min("class_id").alias("label")), "duplicate-classes")
-    return rows.select("doc_id", "text_id").join(by_text, "text_id")
+    rows = docs.select(F.col("doc_id").cast("bigint"), _text_id().alias("text_id"), F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
+    groups = _linked_texts(rows.select(F.col("text_id").alias("node"), "text"), least)
+    return rows.select("doc_id", "text_id").join(groups.withColumnRenamed("node", "text_id"), "text_id")
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -214,47 +249,39 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 
 def _linked_texts(docs: DataFrame, least: float) -> DataFrame:
-    """(doc_id, class_id) of every row, where rows with one id have one text."""
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    """(node, label) of every distinct text, where rows of one node have one text."""
     to_sketch = F.arrow_udf(_sketches, "struct<bands: array<bigint>, size: bigint, bits: array<bigint>>")
-    signed = store.materialize(docs.select("doc_id", F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit(1), "text").alias("text_b"), to_sketch("text").alias("sketch")), "duplicate-signatures")
-    texts = store.materialize(signed.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first"), F.first("sketch").alias("sketch")).filter(F.col("first").isNotNull()), "duplicate-texts")
-    placed = texts.select(F.col("first").alias("a"), F.explode("sketch.bands").alias("bucket"))
+    texts = store.materialize(docs.select("node", to_sketch("text").alias("sketch")).groupBy("node").agg(F.first("sketch").alias("sketch")), "duplicate-texts")
+    placed = texts.select(F.col("node").alias("a"), F.explode("sketch.bands").alias("bucket"))
     shared = store.materialize(placed.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "duplicate-buckets")
     placed = store.materialize(placed.join(shared, "bucket"), "duplicate-places")
     # of a group of edited copies, the text nearest to the original shares most buckets with most texts
     typical = placed.groupBy("a").agg(F.sum("n").alias("typical"))
-    sketches = texts.groupBy(F.col("first").alias("a")).agg(F.first(F.struct("sketch.size", "sketch.bits")).alias("sketch"))
+    sketches = texts.select(F.col("node").alias("a"), F.struct("sketch.size", "sketch.bits").alias("sketch"))
     placed = store.materialize(placed.select("bucket", "a").join(store.materialize(typical.join(sketches, "a"), "duplicate-members"), "a"), "duplicate-places")
     centres = store.materialize(placed.groupBy("bucket").agg(F.max(F.struct("typical", "a", "sketch")).alias("top")), "duplicate-centres")
     stars = placed.join(centres.select("bucket", F.col("top.a").alias("b"), F.col("top.sketch").alias("other")), "bucket")
-    stars = stars.filter((F.col("a") != F.col("b")) & _may_be_alike("sketch", "other", least)).select("a", "b").distinct()
+    stars = stars.filter(F.col("a") != F.col("b")).filter(_alike("sketch", "other", least)).select("a", "b").distinct()
     links = _verified(store.materialize(stars, "duplicate-pairs"), docs, least)
-    groups = _regroup(texts.select(F.col("first").alias("node"), F.col("first").alias("label")).distinct(), links)
+    groups = _regroup(texts.select("node", F.col("node").alias("label")), links)
     while True:
         rest = _apart(placed, groups)
-        to_centre = rest.filter("label != centre_label").filter(_may_be_alike("sketch", "centre_sketch", least)).groupBy("a", F.col("centre").alias("b")).agg(F.min("label").alias("label"), F.min("centre_label").alias("other"))
+        to_centre = rest.filter("label != centre_label").filter(_alike("sketch", "centre_sketch", least)).groupBy("a", F.col("centre").alias("b")).agg(F.min("label").alias("label"), F.min("centre_label").alias("other"))
         links = _verified(store.materialize(to_centre, "duplicate-pairs"), docs, least)
         if links.isEmpty():
             break
         groups = _regroup(groups, links.select(F.col("label").alias("a"), F.col("other").alias("b")))
-    # few are left, so finer sketches of them are cheap and spare most exact comparisons
-    left = store.materialize(rest.select(F.col("a").alias("doc_id")).distinct(), "duplicate-candidates")
-    to_bits = F.arrow_udf(_fine_bits, "array<bigint>")
-    fine = docs.join(left, "doc_id", "left_semi").select("doc_id", to_bits("text").alias("bits")).groupBy(F.col("doc_id").alias("a")).agg(F.first("bits").alias("bits"))
-    bands = texts.groupBy(F.col("first").alias("a")).agg(F.first("sketch.bands").alias("bands"))
-    rest = store.materialize(rest.join(fine, "a").join(bands, "a").withColumn("sketch", F.struct("sketch.*", F.col("bits").alias("fine"), "bands")).drop("bits", "bands"), "duplicate-rest")
-    outside = rest.filter("label != centre_label").select("bucket", "a", "label", "sketch")  # the centre's group has no links among itself to find
-    others = rest.select(F.col("bucket").alias("in"), F.col("a").alias("b"), F.col("label").alias("other"), F.col("sketch").alias("other_sketch"), (F.col("label") == F.col("centre_label")).alias("central"))
-    pairs = (outside.join(others, (F.col("bucket") == F.col("in")) & (F.col("central") | (F.col("label") < F.col("other"))) & _may_be_alike("sketch", "other_sketch", least) & _bits_agree("sketch", "other_sketch", "fine", least, FINE)
-                          & (F.array_min(F.array_intersect("sketch.bands", "other_sketch.bands")) == F.col("bucket")))  # a pair meets in one bucket only
+    member = F.struct("a", "label", (F.col("label") == F.col("centre_label")).alias("central"), "sketch.size", "sketch.bits")
+    blocks = rest.withColumn("block", F.pmod(F.xxhash64("a"), F.ceil(F.col("texts") / BLOCK)))
+    others = blocks.groupBy("bucket", "block").agg(F.collect_list(member).alias("others")).drop("block")
+    # the centre's group has no links among itself to find
+    outside = blocks.filter("label != centre_label").groupBy("bucket", "block").agg(F.collect_list(member).alias("outside")).drop("block")
+    pairs = (outside.join(others, "bucket").select(F.inline(_pairs_of_blocks("outside", "others", least)))
              .groupBy("a", "b").agg(F.min("label").alias("label"), F.min("other").alias("other")))
     links = _verified(store.materialize(pairs, "duplicate-pairs"), docs, least)
     if not links.isEmpty():
         groups = _regroup(groups, links.select(F.col("label").alias("a"), F.col("other").alias("b")))
-    by_text = store.materialize(texts.select("text_a", "text_b", F.col("first").alias("node")).join(groups, "node")
-                                .select("text_a", "text_b", F.col("label").alias("class_id")), "duplicate-classes")
-    return signed.select("doc_id", "text_a", "text_b").join(by_text, ["text_a", "text_b"], "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
+    return groups
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:

@@ -48,6 +48,35 @@ def test_repeated_passages_do_not_hide_duplicates(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {k: k - k % 2 for k in range(40)}
 
 
+def test_copies_do_not_multiply_links(spark):
+    text = " ".join(f"w{k}" for k in range(100))
+    texts = spark.createDataFrame([(1, text)] * 30 + [(2, text + " end")] * 20, "node bigint, text string")
+    pairs = spark.createDataFrame([(1, 2)], "a bigint, b bigint")
+    assert near_duplicates._verified(pairs, texts, 0.8).collect() == [(1, 2)]
+
+
+def test_strays_are_held_against_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
+    draw = random.Random(11)
+    base, texts = made_up(draw, 200), []
+    for _ in range(20):  # too far from the original, and from each other, but each with one close copy
+        far = list(base)
+        for at in draw.sample(range(0, 200, 5), 6):
+            far[at] = "edited" + str(draw.random())
+        texts += [" ".join(far), " ".join(far[:-1] + ["end" + str(draw.random())])]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {k: k - k % 2 for k in range(40)}
+
+
+@pytest.mark.parametrize("size", [10, 90, 900, 9000])
+def test_bitmaps_rule_out_no_similar_sets(size):
+    elements = near_duplicates.scramble(np.arange(1, 2 * size, dtype=np.uint64))
+    one, at_the_limit, far = elements[:size], elements[: size * 4 // 5], elements[size // 2 : size // 2 + size]
+    bits = [near_duplicates._bitmaps(np.zeros(len(x), np.int64), x, 1) for x in (one, at_the_limit, far)]
+    assert near_duplicates.may_be_alike(np.array([size]), bits[0], np.array([len(at_the_limit)]), bits[1], 0.8).all()
+    assert size > 900 or not near_duplicates.may_be_alike(np.array([size]), bits[0], np.array([size]), bits[2], 0.8).any()
+
+
 def test_no_text_is_lost_when_ids_are_shared(spark):
     x, y, z = ("same words in a row " + " ".join(c + str(k) for k in range(30)) for c in "xyz")
     rows = [(1, x), (5, x), (5, y), (7, y), (9, z), (9, y + " end"), (9, z)]
