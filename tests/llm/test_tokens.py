@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parcelkit.llm import packing, token_counts, token_table
+from parcelkit.llm import packing, token_counts, token_table, tokens
 from parcelkit.llm.tokens import Encoder, share_tokenizer
 from parcelkit.llm.words import slices
 
@@ -37,6 +37,26 @@ def test_ids_equal_plain_encoding(name, with_starts):
     assert got == [(x.ids, [a for a, _ in x.offsets] if with_starts else None) for x in wanted]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_common_words_are_encoded_once_and_new_ones_together(name, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 1000)
+    encoder, asked = Encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8").read(), False), []
+    plainly = encoder.tokenizer
+
+    class Noted:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return plainly.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Noted()
+    for k in range(12):
+        text = " ".join(["start", *(f"common{i}x" for i in range(300)), *(f"rare{k}x{i}" for i in range(300))])
+        (_, found), = encoder.encode(pa.array([text]))
+        assert found.ids.tolist() == plainly.encode(text, add_special_tokens=False).ids
+    assert sum(text.count("common7x") for text in asked) == 1
+    assert len(asked) < 50
+
+
 def test_freed_memory_is_given_back():
     resident = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
     held = [bytes([i % 256]) * 1000 for i in range(200_000)]
